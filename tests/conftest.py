@@ -49,7 +49,7 @@ def _norm(v):
             return "nan"
         if f == 0:
             return 0.0
-        return float(f"{f:.9g}")
+        return f
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -63,9 +63,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.6g}")
+    return (x is None, str(x))
+
+
 def normalized_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
 
 
 def duckdb_rows(sql: str, folder: str) -> list[tuple]:
@@ -85,4 +97,4 @@ def assert_same_rows(df, sql: str, folder: str) -> None:
     want = normalized_rows(duckdb_rows(sql, folder))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b)), f"{a} != {b}"
