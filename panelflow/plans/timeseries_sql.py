@@ -109,7 +109,7 @@ QUALIFY idx > 0
 """
 
 
-def _score(source: str, key: str, ts: str, metrics: list[str], scaled: str, linear: str) -> str:
+def score_sql(source: str, key: str, ts: str, metrics: list[str], scaled: str, linear: str) -> str:
     cols = ", ".join(metrics)
     avg = ",\n  ".join(f"avg({m}) AS {m}" for m in metrics)
     grid_cols = ", ".join(f"o.{m}" for m in metrics)
@@ -154,7 +154,7 @@ FROM feats
 _LINEAR = "-3 + " + " + ".join(f"0.5 * {m} + 1.0 * {m}_mean + 0.8 * {m}_std" for m in METRICS)
 _SCALED = ", ".join(f"({m} - {CENTERS[m]}) / {SCALES[m]} AS {m}" for m in METRICS)
 
-SCORE_INCIDENTS_SQL = _score(
+SCORE_INCIDENTS_SQL = score_sql(
     "(SELECT entity, \"timestamp\", " + ", ".join(_clean(m) + f" AS {m}" for m in METRICS) + " FROM metric_readings)",
     "entity", '"timestamp"', METRICS, _SCALED, _LINEAR,
 )
@@ -162,5 +162,5 @@ SCORE_INCIDENTS_SQL = _score(
 SCORE_INCIDENTS_BY_MINUTE_SQL = (
     "WITH " + _MINUTES.strip() + ",\nsrc AS (SELECT entity, minute, "
     + ", ".join(METRICS) + " FROM minutes)\n"
-    + _score("src", "entity", "minute", METRICS, _SCALED, _LINEAR).replace("WITH r AS", ", r AS", 1)
+    + score_sql("src", "entity", "minute", METRICS, _SCALED, _LINEAR).replace("WITH r AS", ", r AS", 1)
 )
