@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.dates import MICROS_PER_MINUTE
+from panelflow.session import materialize
 
 METRICS = ["cpu_load", "latency_ms", "error_rate", "queue_depth"]
 
@@ -197,7 +198,7 @@ def rolling_features(grid: DataFrame, keys: Sequence[str], idx: str, cols: Seque
     sums = list(parts)
     part = [*keys, "_chunk"]
     local = Window.partitionBy(*part).orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
-    g = g.withColumns({f"_L{k}": F.sum(k).over(local) for k in sums})
+    g = materialize(g.withColumns({f"_L{k}": F.sum(k).over(local) for k in sums}))
     totals = g.groupBy(*part).agg(*[F.sum(k).alias(f"_T{k}") for k in sums]).withColumn(
         "_chunk", F.col("_chunk") + 1
     )

@@ -21,7 +21,7 @@ from panelflow.functions.dates import (
     utc_date,
 )
 from panelflow.operators import migration as mig
-from panelflow.session import ensure_utc, job_folder
+from panelflow.session import ensure_utc, job_folder, materialize
 from panelflow.sources.runs import read_runs, replace_runs
 from panelflow.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def build_flows(spark: SparkSession, root: str, start=START, end=END, n_mobs: in
                 grain: str = "product") -> DataFrame:
     """Month-to-month transition flows of the loan panel over ``[start, end]``."""
     t = load_loan_tables(spark, root)
-    panel = _panel(t, start, end, n_mobs, grain)
+    panel = materialize(_panel(t, start, end, n_mobs, grain))
     product_col = "product_type_code" if grain == "product" else "segment"
     return mig.transition_flows(panel, product_col)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelflow.functions.dates import MICROS_PER_MINUTE
 from panelflow.operators import scoring as sc
 from panelflow.operators import timeseries as ts
-from panelflow.session import ensure_utc
+from panelflow.session import ensure_utc, materialize
 from panelflow.sources.tables import read_table
 
 METRICS = ts.METRICS
@@ -65,9 +65,10 @@ def filled_minutes(minutes: DataFrame) -> DataFrame:
     Returns ``entity``, ``idx`` (minutes since the service's first minute),
     ``minute`` and the metrics.
     """
+    minutes = materialize(minutes.select("entity", "minute", *METRICS))
     bounds = minutes.groupBy("entity").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     grid = ts.minute_grid(bounds, KEYS, "lo", "hi")
-    dense = grid.join(minutes.select("entity", "minute", *METRICS), on=["entity", "minute"], how="left")
+    dense = materialize(grid.join(minutes, on=["entity", "minute"], how="left"))
     chunk = F.floor(F.col("idx") / ts.GRID_CHUNK)
     return ts.interpolate_linear(dense, KEYS, "idx", METRICS, chunk=chunk, position=F.col("idx"))
 
@@ -80,7 +81,7 @@ def fill_metric_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_day_features(spark: SparkSession, root: str) -> DataFrame:
     """One-day rolling mean and deviation of each scaled metric on every filled minute."""
-    filled = filled_minutes(minute_average_metrics(spark, root))
+    filled = materialize(filled_minutes(minute_average_metrics(spark, root)))
     scaled = sc.apply_scaler(filled, METRICS, sc.METRIC_CENTERS, sc.METRIC_SCALES)
     feats = ts.rolling_features(scaled.select("entity", "idx", *METRICS), KEYS, "idx", METRICS, sc.WINDOW_MINUTES)
     feats = feats.filter(F.col("idx") > 0)

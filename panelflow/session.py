@@ -69,3 +69,14 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read the stored rows instead of re-running the whole lineage,
+    and a lost executor costs a re-read rather than a recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -98,3 +98,12 @@ def assert_same_rows(df, sql: str, folder: str) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
         assert len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def assert_frames_equal(got_df, want_df) -> None:
+    """Two DataFrames hold the same rows (as multisets), floats compared with a tolerance."""
+    got = normalized_rows(got_df.collect())
+    want = normalized_rows(want_df.collect())
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for a, b in zip(got, want):
+        assert len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b)), f"{a} != {b}"
