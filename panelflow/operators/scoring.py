@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.dates import MICROS_PER_MINUTE
-from panelflow.operators.timeseries import interpolate_linear
+from panelflow.operators.timeseries import carry_known, interpolate_linear, minute_grid, running_sums
+from panelflow.session import materialize
 
 # Fixed scaler of the four service metrics (cpu_load, latency_ms, error_rate,
 # queue_depth): centres and scales.
@@ -96,3 +97,85 @@ def score_latest_window(readings: DataFrame, keys: Sequence[str], ts: str, cols:
     scored = score_rows(feats, cols, weights, intercept)
     out_ts = F.timestamp_micros(F.unix_micros("_t0") + F.col("_K") * MICROS_PER_MINUTE).alias("ts")
     return scored.select(*keys, out_ts, "score")
+
+
+def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequence[float] = METRIC_CENTERS,
+                       scales: Sequence[float] = METRIC_SCALES, weights: Sequence[float] = FEATURE_WEIGHTS,
+                       intercept: float = INTERCEPT, lookback_minutes: int = LOOKBACK_MINUTES,
+                       window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Score each ``(entity, minute)`` holding data as if the scorer ran at that minute.
+
+    For minute ``m`` the scorer sees the data minutes in ``[m - lookback, m]``,
+    grids them from the first of them, fills the holes and takes the value at
+    ``m`` with the mean and deviation over the last ``window`` grid minutes.  The
+    as-of fill equals the entity's global linear fill between the first and the
+    last known value inside that slice, and is constant outside them, so every
+    window sum follows from running sums over the global filled grid plus the
+    constant edges.  Each minute needs four equi-join lookups into that grid
+    (slice start, first known after it, window start, the minute itself), so the
+    work is linear in the grid size.  Minutes without a defined score give no row.
+    """
+    cols = list(cols)
+    bounds = minutes.groupBy("entity").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
+    grid = minute_grid(bounds, ["entity"], "lo", "hi")
+    data = minutes.select("entity", "minute", *cols, F.lit(True).alias("_data"))
+    dense = grid.join(data, on=["entity", "minute"], how="left")
+    chunk = F.floor(F.col("idx") / 1440)
+    raw = dense.withColumns({f"_raw_{c}": F.col(c) for c in cols})
+    filled = interpolate_linear(raw, ["entity"], "idx", cols, chunk=chunk, position=F.col("idx"))
+    scaled = apply_scaler(filled, cols, centers, scales)
+    sums = {}
+    for c in cols:
+        sums[f"p1_{c}"] = F.col(c)
+        sums[f"p2_{c}"] = F.col(c) * F.col(c)
+    g = running_sums(scaled, ["entity"], "idx", sums, chunk)
+    known = {"nd": F.when(F.col("_data"), F.col("idx"))}
+    for c in cols:
+        known[f"k_{c}"] = F.when(
+            F.col(f"_raw_{c}").isNotNull(),
+            F.struct(F.col("idx").alias("pos"), F.col(c).alias("z"), F.col(f"p1_{c}").alias("p1"),
+                     F.col(f"p2_{c}").alias("p2")),
+        )
+    g = carry_known(g, ["entity"], "idx", chunk, known)
+    g = materialize(g.select("entity", "idx", "minute", "_data", "nd_after",
+                             *[f"k_{c}_before" for c in cols], *[f"k_{c}_after" for c in cols],
+                             *[f"p1_{c}" for c in cols], *[f"p2_{c}" for c in cols]))
+    asks = g.filter(F.col("_data")).select(
+        "entity", F.col("idx").alias("m"), "minute", *[F.col(f"k_{c}_before").alias(f"L_{c}") for c in cols]
+    ).withColumn("_s", F.greatest(F.col("m") - lookback_minutes, F.lit(0)))
+    start = g.select("entity", F.col("idx").alias("_s"), F.col("nd_after").alias("t0"))
+    asks = asks.join(start, ["entity", "_s"], "inner").withColumn("K", F.col("m") - F.col("t0")).filter(F.col("K") >= 1)
+    asks = asks.withColumn("w", F.greatest(F.col("t0"), F.col("m") - (window_minutes - 1)))
+    first = g.select("entity", F.col("idx").alias("t0"), *[F.col(f"k_{c}_after").alias(f"F_{c}") for c in cols])
+    asks = asks.join(first, ["entity", "t0"], "inner").withColumn("_wm1", F.col("w") - 1)
+    edge = g.select("entity", F.col("idx").alias("_wm1"),
+                    *[F.col(f"p1_{c}").alias(f"W1_{c}") for c in cols], *[F.col(f"p2_{c}").alias(f"W2_{c}") for c in cols])
+    asks = asks.join(edge, ["entity", "_wm1"], "left")
+    n = (F.col("m") - F.col("w") + 1).cast("double")
+    terms = []
+    for c in cols:
+        Fc, Lc = F.col(f"F_{c}"), F.col(f"L_{c}")
+        ok = Fc.isNotNull() & Lc.isNotNull() & (Fc["pos"] <= F.col("m")) & (Lc["pos"] >= F.col("t0"))
+        w = F.col("w")
+        w1 = F.coalesce(F.col(f"W1_{c}"), F.lit(0.0))
+        w2 = F.coalesce(F.col(f"W2_{c}"), F.lit(0.0))
+        before1 = F.when(Fc["pos"] >= w, Fc["p1"] - Fc["z"]).otherwise(w1)
+        before2 = F.when(Fc["pos"] >= w, Fc["p2"] - Fc["z"] * Fc["z"]).otherwise(w2)
+        a = F.greatest(w, Fc["pos"])
+        mid1 = F.when(Lc["pos"] >= a, Lc["p1"] - before1).otherwise(F.lit(0.0))
+        mid2 = F.when(Lc["pos"] >= a, Lc["p2"] - before2).otherwise(F.lit(0.0))
+        lead = F.greatest(Fc["pos"] - w, F.lit(0)).cast("double")
+        trail = (F.col("m") - F.greatest(Lc["pos"], w - 1)).cast("double")
+        s1 = lead * Fc["z"] + mid1 + trail * Lc["z"]
+        s2 = lead * Fc["z"] * Fc["z"] + mid2 + trail * Lc["z"] * Lc["z"]
+        raw_var = (s2 - s1 * s1 / n) / (n - 1)
+        var = F.when(raw_var > F.lit(1e-12) * s2 / n, raw_var).otherwise(F.lit(0.0))
+        term = F.lit(weights[0]) * Lc["z"] + F.lit(weights[1]) * (s1 / n) + F.lit(weights[2]) * F.sqrt(var)
+        terms.append(F.when(ok, term).alias(f"_term_{c}"))
+    # One column per metric keeps each generated method small.
+    asks = materialize(asks.select("entity", "minute", *terms))
+    linear = F.lit(intercept)
+    for c in cols:
+        linear = linear + F.col(f"_term_{c}")
+    out = asks.select("entity", "minute", logistic(linear).alias("score"))
+    return out.filter(F.col("score").isNotNull())

@@ -235,3 +235,57 @@ def latest_row(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Each series' newest row, via a grouped ``max_by`` rather than a window."""
     others = [c for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(ts)).alias("_row")).select(*keys, "_row.*")
+
+
+def carry_known(df: DataFrame, keys: Sequence[str], order: str, chunk: Column, values: dict) -> DataFrame:
+    """For every row, the last value at or before it and the first value at or after it.
+
+    ``values`` maps an output prefix to a column that is NULL where nothing is
+    known; the result gets ``<prefix>_before`` and ``<prefix>_after``.  Each
+    series is cut into ordered chunks: the carry runs inside chunks in parallel
+    and a per-chunk summary supplies the values from earlier and later chunks.
+    """
+    keys = list(keys)
+    base = df.withColumn("_chunk", chunk).withColumns({f"_k_{p}": c for p, c in values.items()})
+    part = [*keys, "_chunk"]
+    summary = base.groupBy(*part).agg(
+        *[F.max_by(F.col(f"_k_{p}"), F.when(F.col(f"_k_{p}").isNotNull(), F.col(order))).alias(f"_sl_{p}")
+          for p in values],
+        *[F.min_by(F.col(f"_k_{p}"), F.when(F.col(f"_k_{p}").isNotNull(), F.col(order))).alias(f"_sf_{p}")
+          for p in values],
+    )
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *part,
+        *[F.last(f"_sl_{p}", ignorenulls=True).over(before).alias(f"_cb_{p}") for p in values],
+        *[F.last(f"_sf_{p}", ignorenulls=True).over(after).alias(f"_ca_{p}") for p in values],
+    )
+    out = base.join(summary, on=part, how="inner")
+    up = Window.partitionBy(*part).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumns({
+        **{f"{p}_before": F.coalesce(F.last(f"_k_{p}", ignorenulls=True).over(up), F.col(f"_cb_{p}")) for p in values},
+        **{f"{p}_after": F.coalesce(F.last(f"_k_{p}", ignorenulls=True).over(down), F.col(f"_ca_{p}")) for p in values},
+    })
+    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
+    return out.drop(*helper)
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order: str, cols: dict, chunk: Column) -> DataFrame:
+    """Running sums along ``order`` per series for each ``name -> column`` in ``cols`` (NULL counts 0).
+
+    Sums are built inside ordered chunks in parallel and shifted by the totals
+    of all earlier chunks of the series.
+    """
+    keys = list(keys)
+    base = df.withColumn("_chunk", chunk).withColumns({f"_v_{n}": F.coalesce(c, F.lit(0.0)) for n, c in cols.items()})
+    part = [*keys, "_chunk"]
+    local = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    base = base.withColumns({f"_l_{n}": F.sum(f"_v_{n}").over(local) for n in cols})
+    totals = base.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in cols])
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0.0)).alias(f"_o_{n}") for n in cols])
+    out = base.join(offsets, on=part, how="inner").withColumns({n: F.col(f"_l_{n}") + F.col(f"_o_{n}") for n in cols})
+    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
+    return out.drop(*helper)

@@ -105,3 +105,9 @@ def score_incidents_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Incident probability per service, readings averaged per whole minute first."""
     minutes = minute_average_metrics(spark, root).select("entity", F.col("minute").alias("timestamp"), *METRICS)
     return sc.score_latest_window(minutes, KEYS, "timestamp", METRICS).select("entity", "ts", "score")
+
+
+def backfill_incident_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Incident score of every service at every minute with data, as of that minute."""
+    minutes = minute_average_metrics(spark, root)
+    return sc.score_every_minute(minutes, METRICS)

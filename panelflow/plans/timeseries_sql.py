@@ -164,3 +164,16 @@ SCORE_INCIDENTS_BY_MINUTE_SQL = (
     + ", ".join(METRICS) + " FROM minutes)\n"
     + score_sql("src", "entity", "minute", METRICS, _SCALED, _LINEAR).replace("WITH r AS", ", r AS", 1)
 )
+
+# Brute force: every data minute re-runs the scorer on its own slice of the minute table.
+BACKFILL_INCIDENT_SCORES_SQL = (
+    "SELECT split_part(sk, '@', 1) AS entity, ts AS minute, score FROM (\nWITH " + _MINUTES.strip() + """,
+asks AS (SELECT entity, minute AS m FROM minutes),
+src AS (
+  SELECT a.entity || '@' || CAST(epoch_us(a.m) AS VARCHAR) AS sk, x.minute, """ + ", ".join("x." + m for m in METRICS) + """
+  FROM asks a JOIN minutes x ON x.entity = a.entity AND x.minute <= a.m
+   AND x.minute >= a.m - INTERVAL 1455 MINUTE
+)
+""" + score_sql("src", "sk", "minute", METRICS, _SCALED, _LINEAR).replace("WITH r AS", ", r AS", 1)
+    + ") scored WHERE score IS NOT NULL"
+)

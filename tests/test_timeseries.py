@@ -34,6 +34,11 @@ def test_matches_reference_sql(spark, scale, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, folder), sql, folder)
 
 
+def test_backfill_matches_rescoring_every_minute(spark):
+    folder = data_dir("odd")
+    assert_same_rows(jobs.backfill_incident_scores(spark, folder), ref.BACKFILL_INCIDENT_SCORES_SQL, folder)
+
+
 def test_interpolation_across_chunks_matches_pandas(spark):
     rng = np.random.default_rng(7)
     rows = []
