@@ -35,11 +35,18 @@ def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Newest version of each key across all stored batches of an upsert log."""
+def current_rows(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str],
+                 only: DataFrame | None = None) -> DataFrame:
+    """Newest version of each key across all stored batches of an upsert log.
+
+    ``only`` (a frame of key columns) restricts the log before versions are
+    compared, so a batch that touched few keys reads back only those.
+    """
     if not os.path.exists(table) and "://" not in table:
         raise FileNotFoundError(table)
     log = spark.read.parquet(table)
+    if only is not None:
+        log = log.join(only, on=list(only.columns), how="left_semi")
     others = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*columns)
@@ -132,7 +139,7 @@ def start_incident_scores(readings: DataFrame, table: str, checkpoint: str, avai
         batch.persist()
         write_batch(batch, minutes_table, batch_id)
         touched = batch.select("entity").distinct()
-        current = current_minutes(spark, minutes_table).join(touched, "entity", "left_semi")
+        current = current_rows(spark, minutes_table, ["entity", "minute"], MINUTE_COLUMNS, only=touched)
         series = current.select("entity", F.col("minute").alias("timestamp"), *METRICS)
         scored = sc.score_latest_window(series, ["entity"], "timestamp", METRICS)
         rows = touched.join(scored, "entity", "left").select(
