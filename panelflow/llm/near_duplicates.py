@@ -12,6 +12,7 @@ pairs that share a band are compared only where the first links leave them in se
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ SIMILARITY = 75
 BANDS, BAND_HASHES = 38, 5
 HASHES, BATCH = 192, 16
 MISS = 1e-4
+BLOCK = 256
 FACTORS = (mix(np.arange(1, HASHES + 1, dtype=U)) >> U(32)).astype(np.uint32) | np.uint32(1)
 SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=U)) >> U(32)).astype(np.uint32)
 
@@ -66,6 +68,7 @@ def sign_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, f"id {texts.schema['id'].dataType.simpleString()}, n_shingles bigint, digest binary, signature binary")
 
 
+@functools.cache
 def least_matches() -> np.ndarray:
     """After each batch, the fewest equal hashes with which a pair may still be similar enough.
 
@@ -82,26 +85,67 @@ def least_matches() -> np.ndarray:
     return np.array(out)
 
 
+def as_matrix(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, HASHES)
+
+
+def similar(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Places of the pairs of rows ``left[a]``, ``right[b]`` that no batch of hashes rules out."""
+    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
+    for k, most in enumerate(least_matches()):
+        own = slice(k * BATCH, (k + 1) * BATCH)
+        matches = matches + (left[a[alive], own] == right[b[alive], own]).sum(axis=1)
+        alive, matches = alive[matches >= most], matches[matches >= most]
+    return alive
+
+
 def survivors(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` that the sequential comparison of their signatures does not rule out."""
     for side in "ab":
         pairs = pairs.join(signatures.select(F.col("id").alias(side), F.col("signature").alias(f"{side}_signature")), side)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = least_matches()
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(f"{x}_signature").to_pylist()), np.uint32).reshape(-1, HASHES) for x in "ab")
-            alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for k, most in enumerate(least):
-                own = slice(k * BATCH, (k + 1) * BATCH)
-                matches[alive] += (left[alive, own] == right[alive, own]).sum(axis=1)
-                alive = alive[matches[alive] >= most]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            own = np.arange(batch.num_rows)
+            yield batch.select(["a", "b"]).take(pa.array(own[similar(*(as_matrix(batch.column(f"{x}_signature")) for x in "ab"), own, own)]))
 
     kind = pairs.schema["a"].dataType.simpleString()
     return pairs.select("a", "b", "a_signature", "b_signature").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def compare_parts(placed: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a band but no component yet and are not ruled out.
+
+    ``placed`` has ``id``, ``band`` and ``component``.  In each band, members outside its largest
+    component meet all others.  A crowded band is dealt out in blocks of ``BLOCK`` members; the
+    outsiders go to each block, where their signatures are compared without writing pairs down.
+    """
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    split = placed.join(largest.where("parts > 1"), "band").withColumn("main", F.col("main.component")).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    members = split.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("outside", F.lit(False))
+    outside = split.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("outside", F.lit(True))
+    columns = ["band", "block", "outside", "id", "component", "main"]
+    kind = placed.schema["id"].dataType.simpleString()
+
+    def compare(table: pa.Table) -> pa.Table:
+        outside, ids, component, main = (table[c].to_numpy() for c in ("outside", "id", "component", "main"))
+        rows = as_matrix(table["signature"])
+        found = []
+        inner, outer = np.flatnonzero(~outside), np.flatnonzero(outside)
+        for own in np.array_split(outer, -(-len(outer) // BLOCK) or 1):
+            a, b = np.repeat(own, len(inner)), np.tile(inner, len(own))
+            # Two outsiders meet from both sides; one is enough.
+            open_ = (component[a] != component[b]) & ((component[b] == main[b]) | (ids[b] < ids[a]))
+            a, b = a[open_], b[open_]
+            alive = similar(rows, rows, a, b)
+            found.append((a[alive], b[alive]))
+        return pa.table([table["id"].take(pa.array(np.concatenate(x))) for x in zip(*found)], ["a", "b"])
+
+    dealt = members.select(columns).unionAll(outside.select(columns)).join(signatures, "id")
+    return dealt.groupBy("band", "block").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     for side in "ab":
@@ -152,13 +196,8 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     placed = members.select("id", "band").join(connected_components(links), F.col("id") == F.col("node"), "left")
     placed = stored(placed.select("id", "band", F.coalesce("component", "id").alias("component")))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    split = placed.join(largest.select("band", F.col("main.component").alias("main")), "band")
-    rest = split.where("component <> main").select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    # A pair of two leftovers is found from both sides, one with the main component from the leftover.
-    pairs = split.join(rest, "band").where("component <> other and (component = main or id < b)").select(F.col("id").alias("a"), "b").distinct()
-    links = links.unionAll(stored(confirmed(survivors(pairs, signatures), texts)))
+    pairs = stored(compare_parts(placed, signatures))
+    links = links.unionAll(stored(confirmed(pairs, texts)))
 
     components = connected_components(links)
     reached = groups.join(components, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component"))
