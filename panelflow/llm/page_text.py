@@ -130,6 +130,22 @@ def repeated_words(words: np.ndarray, pages: np.ndarray, n_pages: int) -> np.nda
     return np.cumsum(covered)[:-1] > 0
 
 
+def unique_runs(block: str, covered: np.ndarray) -> str:
+    """The block without its repeated passages.
+
+    A passage can run on from one block into the next.  A few covered words at the edge of a block with
+    words of its own are chance, so there only runs of a whole passage's length go.
+    """
+    if not covered.any() or covered.all():
+        return "" if covered.any() else block
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
+    words = block.split(" ")
+    for start, end in zip(edges[-2::-2].tolist(), edges[::-2].tolist()):
+        if end - start >= PASSAGE_WORDS:
+            del words[start:end]
+    return " ".join(words)
+
+
 def extract_page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``id_col``, ``url_col``, ``text``, ``n_chars`` and ``n_repeated``.
 
@@ -165,7 +181,7 @@ def extract_page_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             if any(inside):
                 kept = [x for x, main in zip(own, inside) if main]
             else:
-                kept = [" ".join(w for w, gone in zip(x.split(), m) if not gone) if m.any() else x for x, m in zip(own, marks)]
+                kept = [unique_runs(x, m) for x, m in zip(own, marks)]
             texts.append("\n".join(x for x in kept if x))
         return pa.table([table["id"], table["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64()), pa.array(repeated, pa.int64())],
                         [id_col, url_col, "text", "n_chars", "n_repeated"])
