@@ -93,20 +93,17 @@ def distinct_sub_products(apps: DataFrame, product_map: DataFrame) -> DataFrame:
     return apps.select("product").join(pm, on="product", how="left").select("sub_product").distinct()
 
 
-def filter_snapshots(risk: DataFrame, start, end, source_code: str = MAIN_SOURCE) -> DataFrame:
-    """Risk rows of one source system whose UTC snapshot date lies in ``[start, end]``.
+def within_dates(snapshots: DataFrame, start, end) -> DataFrame:
+    """Rows whose raw timestamp lies in the UTC days ``[start, end]``, a test that Parquet can skip row groups by."""
+    lo = dt.datetime.combine(_to_date(start), dt.time(), tzinfo=dt.timezone.utc)
+    hi = dt.datetime.combine(_to_date(end) + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    return snapshots.filter((F.col("gregor_dt") >= F.lit(lo)) & (F.col("gregor_dt") < F.lit(hi)))
 
-    The date test is repeated on the raw timestamp so Parquet can skip row groups.
-    """
-    start, end = _to_date(start), _to_date(end)
-    lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    out = risk.filter(
-        (F.col("ctl_src_code") == F.lit(source_code))
-        & (F.col("gregor_dt") >= F.lit(lo)) & (F.col("gregor_dt") < F.lit(hi))
-    )
-    out = out.withColumn("snapshot_dt", utc_date("gregor_dt"))
-    return out.filter(F.col("snapshot_dt").between(F.lit(start), F.lit(end)))
+
+def filter_snapshots(risk: DataFrame, start, end, source_code: str = MAIN_SOURCE) -> DataFrame:
+    """Risk rows of one source system whose UTC snapshot date lies in ``[start, end]``."""
+    out = within_dates(risk.filter(F.col("ctl_src_code") == F.lit(source_code)), start, end)
+    return out.withColumn("snapshot_dt", utc_date("gregor_dt"))
 
 
 def join_snapshot_detail(risk: DataFrame, detail: DataFrame) -> DataFrame:
@@ -132,7 +129,7 @@ def panel_rows(risk, detail, apps, product_map, support_map, start, end,
                n_mobs: int, source_code: str = MAIN_SOURCE) -> DataFrame:
     """Joined snapshot rows before aggregation, with months on book, capped days and balance."""
     scoped = filter_snapshots(risk, start, end, source_code)
-    joined = join_snapshot_detail(scoped, detail)
+    joined = join_snapshot_detail(scoped, within_dates(detail, start, end))
     joined = join_application(joined, lookup_sub_product(apps, product_map, support_map))
     return joined.select(
         "cred_sid", "snapshot_dt", "rating", "product_type_code", "sub_product",

@@ -110,7 +110,7 @@ def loan_panel_quality(spark: SparkSession, root: str) -> DataFrame:
     """Rows, loans and balance kept by each join stage of the loan panel."""
     t = load_loan_tables(spark, root)
     scoped = mig.filter_snapshots(t["risk_metrics"], START, END)
-    with_detail = mig.join_snapshot_detail(scoped, t["cred_detail"]).withColumn(
+    with_detail = mig.join_snapshot_detail(scoped, mig.within_dates(t["cred_detail"], START, END)).withColumn(
         "ost", outstanding_balance("debt_due_rub_amt", "debt_ovr_rub_amt")
     )
     apps = mig.lookup_sub_product(t["applications"], t["product_map"], t["support_map"])

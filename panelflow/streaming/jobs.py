@@ -25,10 +25,6 @@ from panelflow.sources import payloads as pl
 READING_COLUMNS = ["entity", "timestamp", "ingested_at", "source_host", *METRICS]
 MINUTE_COLUMNS = ["entity", "minute", *METRICS, "n_readings"]
 
-# Readings may arrive up to two days late; state is kept a day longer.
-READING_LATENESS = "3 days"
-REQUEST_LATENESS = "1 day"
-
 
 def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     """Store one micro-batch of a table; a replayed batch overwrites its own earlier files."""
@@ -60,15 +56,15 @@ def all_rows(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFra
 # ---------------------------------------------------------------- per-minute rollup
 
 
-def minute_rollup(readings: DataFrame, lateness: str = READING_LATENESS) -> DataFrame:
+def minute_rollup(readings: DataFrame) -> DataFrame:
     """Streaming mean of each metric per service and whole minute over distinct readings.
 
-    Exact copies are dropped with state bounded by the watermark; the minute is a
-    one-minute event-time window, so state for a minute is released once the
-    watermark passes it.  Emit in update mode: each batch carries the full
+    There is no watermark, so no reading comes too late, however far behind or
+    ahead others are.  The state keeps every distinct reading and minute; give the
+    session a state store on disk for long streams.  Emit in update mode: each batch carries the full
     current aggregate of every minute it touched.
     """
-    deduped = readings.withWatermark("timestamp", lateness).dropDuplicates(READING_COLUMNS)
+    deduped = readings.dropDuplicates(READING_COLUMNS)
     cleaned = nan_to_null(deduped, METRICS)
     agg = cleaned.groupBy("entity", F.window("timestamp", "1 minute")).agg(
         *[F.avg(c).alias(c) for c in METRICS], F.count(F.lit(1)).alias("n_readings")
@@ -97,11 +93,11 @@ def current_minutes(spark: SparkSession, table: str) -> DataFrame:
 def start_request_ingest(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate and explode a stream of request envelopes.
 
-    Requests seen twice are dropped with watermark-bounded state.  Each batch
+    A request id is taken once, however late it comes again; the state keeps the ids.  Each batch
     writes its rows to ``<table>/rows``, its invalid envelopes with their reason
     to ``<table>/quarantine`` and the parameters to ``<table>/params``.
     """
-    deduped = requests.withWatermark("received_at", REQUEST_LATENESS).dropDuplicates(["request_id", "received_at"])
+    deduped = requests.dropDuplicates(["request_id"])
     parsed = pl.parse_envelopes(deduped, dedupe=False)
 
     def store(batch: DataFrame, batch_id: int) -> None:
