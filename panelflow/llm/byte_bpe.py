@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 
 from panelflow.llm.texts import BYTE_CODES, U, gather, slices, span_hashes
 
-CUT_BITS = 2
+CUT_BITS = 1
 ROLLING_BYTES = 4
 CACHE_PIECES = 1 << 20
+WORDS_PER_CALL = 64
 PUNCTUATION = b"!\"#$%&'()*,.:;?"
 # What a byte can be: 1 no white space, 2 start of a character that may be white space, 4 space or
 # line break, 8 punctuation, 16 ASCII letter.
@@ -125,9 +126,30 @@ def load_tokenizer(path: str):
 
 @functools.lru_cache(maxsize=2)
 def shared_encoder(path: str) -> SharedEncoder:
-    """One encoder per worker process and tokenizer file, for any tokenizer that never joins words."""
+    """One encoder per worker process and tokenizer file, for tokenizers whose words end in a marked token.
+
+    Plain words are encoded many to a call and told apart by the tokens that end a word.
+    """
     tokenizer = load_tokenizer(path)
-    return SharedEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokenizer.get_vocab_size() - 1)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[k for x, k in tokenizer.get_vocab().items() if x.endswith("</w>")]] = True
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        out = [[]] * len(texts)
+        plain = [k for k, x in enumerate(texts) if x.isascii() and x.replace(" ", "").isalpha()]
+        rest = sorted(set(range(len(texts))).difference(plain))
+        for k, found in zip(rest, tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)):
+            out[k] = found.ids
+        lines = [plain[k : k + WORDS_PER_CALL] for k in range(0, len(plain), WORDS_PER_CALL)]
+        for line, found in zip(lines, tokenizer.encode_batch_fast([" ".join(texts[k] for k in line) for line in lines], add_special_tokens=False)):
+            ids, first, word = found.ids, 0, 0
+            closed = (np.flatnonzero(ends[ids]) + 1).tolist()
+            for k in line:
+                word += len(texts[k].split())
+                out[k], first = ids[first : closed[word - 1]], closed[word - 1]
+        return out
+
+    return SharedEncoder(encode, len(ends) - 1)
 
 
 def byte_alphabet() -> dict[str, int]:
