@@ -30,7 +30,7 @@ def render_maximal_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     begun = rows.select("id", "place", *hashes, F.lead("place").over(order).isNull().alias("whole"))
     beginning = ["place", "hash1", "hash2"]
     whole = begun.where("whole").groupBy(*beginning).agg(F.min("id").alias("id"))
-    kept = whole.join(begun.where("not whole").select(*beginning), beginning, "left_anti")
+    kept = whole.join(begun.where("not whole").select(*beginning).distinct(), beginning, "left_anti")
     first, middle, last = template.split("{}")
     piece = F.concat(F.lit(first), F.coalesce("role", F.lit("")), F.lit(middle), F.coalesce("text", F.lit("")), F.lit(last))
     told = rows.join(kept.select("id"), "id", "left_semi").groupBy("id").agg(
