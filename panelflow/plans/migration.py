@@ -268,6 +268,8 @@ def replace_run(spark: SparkSession, root: str) -> DataFrame:
     """Store run 1 and run 2, then rewrite run 1 over a longer window; returns the whole store."""
     path = job_folder(spark, "matrix_store/replace_run", fresh=True)
     replace_runs(matrix(spark, root, end=dt.date(2023, 12, 31), run_id=1), path)
-    replace_runs(matrix(spark, root, end=dt.date(2024, 12, 31), run_id=2), path)
-    replace_runs(matrix(spark, root, end=dt.date(2024, 12, 31), run_id=1), path)
+    # Both runs cover the same window in the end, so its matrix is computed once.
+    longer = materialize(matrix(spark, root, end=dt.date(2024, 12, 31), run_id=2))
+    replace_runs(longer, path)
+    replace_runs(longer.withColumn("fc_id", F.lit(1).cast("bigint")), path)
     return read_runs(spark, path, mig.MATRIX_SCHEMA, mig.MATRIX_COLUMNS)

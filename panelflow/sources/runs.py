@@ -1,18 +1,46 @@
-"""Run-partitioned matrix store: replace one run's rows while other runs stay untouched.
-
-The store is a Parquet dataset partitioned by the run column.  Writes use
-dynamic partition overwrite: Spark stages the new files in a hidden folder and
-only at job commit swaps in the partitions that the new rows touch.  A failed or
-interrupted write leaves the previous version of the run in place, and writing
-the same rows again gives the same table, so reruns and restarts are safe.  Keep
-one writer per run at a time, as the commit is not a multi-writer transaction.
+"""Matrix store that replaces whole runs at once while other runs stay untouched.
+
+Every write puts its rows in a new version folder that no reader looks at yet.  One small file,
+added to the store's log in a single rename, then names that version as the current one of its runs.
+A write that stops before that leaves the former rows in force, and a rerun gives the same table.
+Keep one writer per run at a time.  Replaced versions stay on disk.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "run bigint, version string, seq bigint"
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    """Published versions of every run; none for a store that nothing was published in."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)
+
+
+def write_version(df: DataFrame, path: str, run_col: str = "fc_id") -> str:
+    """Write ``df`` as a new version that readers do not see yet; returns its name."""
+    version = f"v{uuid.uuid4().hex}"
+    df.write.partitionBy(run_col).parquet(f"{path}/rows/version={version}")
+    return version
+
+
+def publish_version(spark: SparkSession, path: str, version: str, run_col: str = "fc_id") -> None:
+    """Make a written version the current one of all runs in it."""
+    last = _log(spark, path).agg(F.max("seq")).first()[0] or 0
+    rows = spark.read.schema(f"{run_col} bigint").parquet(f"{path}/rows/version={version}")
+    runs = rows.select(F.col(run_col).alias("run")).distinct()
+    entry = runs.select("run", F.lit(version).alias("version"), F.lit(last + 1).cast("bigint").alias("seq"))
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
 def replace_runs(df: DataFrame, path: str, run_col: str = "fc_id") -> None:
@@ -21,18 +49,11 @@ def replace_runs(df: DataFrame, path: str, run_col: str = "fc_id") -> None:
     Every run written must carry at least one row (the migration matrix always
     holds its default row); a run with no rows is left as it was.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_col)
-        .parquet(path)
-    )
-
-
-def read_runs(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
-    """Read the whole store with its declared schema, columns in their usual order."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    publish_version(df.sparkSession, path, write_version(df, path, run_col), run_col)
 
 
-def store_exists(path: str) -> bool:
-    return os.path.exists(path) or "://" in path
+def read_runs(spark: SparkSession, path: str, schema: str, columns: list[str], run_col: str = "fc_id") -> DataFrame:
+    """Current rows of all runs with their declared schema, columns in their usual order."""
+    current = _log(spark, path).groupBy(F.col("run").alias(run_col)).agg(F.max_by("version", "seq").alias("version"))
+    rows = spark.read.schema(f"{schema}, version string").parquet(f"{path}/rows")
+    return rows.join(current, [run_col, "version"], "left_semi").select(*columns)

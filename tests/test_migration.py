@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelflow.plans import migration as jobs
 from panelflow.plans import migration_sql as ref
+from panelflow.sources.runs import publish_version, read_runs, replace_runs, write_version
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -66,6 +67,19 @@ def test_replace_run_keeps_other_runs_and_is_idempotent(spark, tmp_path):
     assert sorted(after.filter("fc_id = 1").collect()) == sorted(new1.collect())
 
 
+def test_stopped_write_leaves_the_former_run(spark, tmp_path):
+    path, schema = str(tmp_path / "store"), "fc_id bigint, part double"
+
+    def rows():
+        return sorted(tuple(r) for r in read_runs(spark, path, schema, ["fc_id", "part"]).collect())
+
+    replace_runs(spark.createDataFrame([(1, 0.1), (1, 0.2), (2, 0.3)], schema), path)
+    version = write_version(spark.createDataFrame([(1, 0.9)], schema), path)
+    assert rows() == [(1, 0.1), (1, 0.2), (2, 0.3)]
+    publish_version(spark, path, version)
+    assert rows() == [(1, 0.9), (2, 0.3)]
+
+
 def test_empty_window_still_has_default_row(spark):
     m = jobs.matrix(spark, data_dir("sf0.001"), start=dt.date(1990, 1, 1), end=dt.date(1990, 12, 31))
     rows = m.collect()
