@@ -8,6 +8,7 @@ Survivors are confirmed on their full shingle sets.
 Groups of thousands of near copies would give millions of pairs.  So copies with equal words are one
 node, every document is first compared with the most crowded member of its bands only, and other
 pairs that share a band are compared only where the first links leave them in separate components.
+What those comparisons leave is confirmed in tiles, so a text never travels once for each pair.
 """
 
 from __future__ import annotations
@@ -114,18 +115,20 @@ def survivors(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def compare_parts(placed: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a band but no component yet and are not ruled out.
+    """Documents that share a band but no component yet, with the partners that are not ruled out.
 
-    ``placed`` has ``id``, ``band`` and ``component``.  In each band, members outside its largest
-    component meet all others.  A crowded band is dealt out in blocks of ``BLOCK`` members; the
-    outsiders go to each block, where their signatures are compared without writing pairs down.
+    ``placed`` has ``id``, ``band``, the band's number ``k`` and ``component``.  In each band, members outside its largest
+    component (``main``) meet all others.  A crowded band is dealt out in blocks of ``BLOCK`` members;
+    the outsiders go to each block, where their signatures are compared without writing pairs down.
+    Per block, an outsider gives one row with its ``partners``, and each partner one row with none.
+    A pair that shares several bands counts in the first of them only.
     """
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
     split = placed.join(largest.where("parts > 1"), "band").withColumn("main", F.col("main.component")).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
     members = split.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("outside", F.lit(False))
     outside = split.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("outside", F.lit(True))
-    columns = ["band", "block", "outside", "id", "component", "main"]
+    columns = ["band", "block", "k", "outside", "id", "component", "main"]
     kind = placed.schema["id"].dataType.simpleString()
 
     def compare(table: pa.Table) -> pa.Table:
@@ -139,11 +142,41 @@ def compare_parts(placed: DataFrame, signatures: DataFrame) -> DataFrame:
             open_ = (component[a] != component[b]) & ((component[b] == main[b]) | (ids[b] < ids[a]))
             a, b = a[open_], b[open_]
             alive = similar(rows, rows, a, b)
-            found.append((a[alive], b[alive]))
-        return pa.table([table["id"].take(pa.array(np.concatenate(x))) for x in zip(*found)], ["a", "b"])
+            a, b = a[alive], b[alive]
+            for k in range(table["k"][0].as_py()):
+                own_band = slice(k * BAND_HASHES, (k + 1) * BAND_HASHES)
+                fresh = (rows[a, own_band] != rows[b, own_band]).any(axis=1)
+                a, b = a[fresh], b[fresh]
+            found.append((a, b))
+        a, b = (np.concatenate(x) for x in zip(*found))
+        searching, counts = np.unique(a, return_counts=True)
+        met = np.unique(b)
+        ends = np.r_[0, np.cumsum(counts), np.full(len(met), len(b))].astype(np.int32)
+        names = table["id"].combine_chunks()
+        partners = pa.ListArray.from_arrays(pa.array(ends), names.take(pa.array(b[np.argsort(a, kind="stable")])))
+        own = pa.array(np.r_[searching, met].astype(np.int64))
+        return pa.table([table["main"].take(own), names.take(own), partners], ["main", "id", "partners"])
 
     dealt = members.select(columns).unionAll(outside.select(columns)).join(signatures, "id")
-    return dealt.groupBy("band", "block").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
+    return dealt.groupBy("band", "block").applyInArrow(compare, f"main {kind}, id {kind}, partners array<{kind}>")
+
+
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Sorted distinct shingles of each text."""
+    sets = []
+    for first, last, data, bounds in slices(texts):
+        hashes, own, _ = shingles(data, bounds)
+        at = np.searchsorted(own, np.arange(last - first + 1))
+        sets += [np.unique(hashes[a:b]) for a, b in zip(at, at[1:])]
+    return sets
+
+
+def alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two shingle sets overlap enough; sets of too different sizes can't."""
+    if 100 * min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= SIMILARITY * (len(a) + len(b) - both)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -153,19 +186,48 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            for k, (left, right) in enumerate(zip(batch.column("a_text"), batch.column("b_text"))):
-                _, _, data, bounds = next(slices(pa.array([left.as_py(), right.as_py()]), 1 << 62))
-                hashes, own, _ = shingles(data, bounds)
-                a, b = np.unique(hashes[own == 0]), np.unique(hashes[own == 1])
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep[k] = 100 * both >= SIMILARITY * (len(a) + len(b) - both)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            keep = [alike(*shingle_sets(pa.array([a.as_py(), b.as_py()]))) for a, b in zip(batch.column("a_text"), batch.column("b_text"))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def confirmed_parts(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` among the rows of ``compare_parts`` whose full shingle sets are similar enough.
+
+    Hundreds of documents just under the limit may each meet thousands of near copies.  So the pairs
+    around one component form a grid of searching documents by partners, cut into tiles of about
+    ``BLOCK`` by ``BLOCK``.  A text travels once to each tile, not once for each pair.
+    """
+    searching = F.size("partners") > 0
+    sides = [F.approx_count_distinct(F.when(side, F.col("id"))) for side in (searching, ~searching)]
+    # Powers of two, as a finer cut then never crosses a coarser one.
+    cuts = [F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n / BLOCK, F.lit(1.0))))).cast("long") for n in sides]
+    grids = stored(met.groupBy("main").agg(cuts[0].alias("rows"), cuts[1].alias("columns")))
+
+    def place(value, count):
+        return F.pmod(F.xxhash64(value), F.col(count))
+
+    tiles = F.array_distinct(F.transform("partners", lambda x: place(x, "columns")))
+    left = met.where(searching).join(grids, "main").select("*", place("id", "rows").alias("row"), F.explode(tiles).alias("column"))
+    left = left.withColumn("partners", F.filter("partners", lambda x: place(x, "columns") == F.col("column")))
+    left = left.groupBy("main", "row", "column", "id").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
+    right = met.where(~searching).dropDuplicates(["main", "id"]).join(grids, "main")
+    right = right.select("main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), place("id", "columns").alias("column"), "id", "partners")
+    kind = met.schema["id"].dataType.simpleString()
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, partners = table["id"].to_pylist(), table["partners"].to_pylist()
+        sets = shingle_sets(table["text"].combine_chunks())
+        place_of = {own: k for k, own in enumerate(ids) if not partners[k]}
+        links = [(ids[k], b) for k, others in enumerate(partners) for b in others if alike(sets[k], sets[place_of[b]])]
+        kind = table.schema.field("id").type
+        return pa.table([pa.array([link[side] for link in links], kind) for side in (0, 1)], ["a", "b"])
+
+    return left.unionAll(right).join(texts, "id").groupBy("main", "row", "column").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Component of near-duplicate documents for every document.
 
@@ -182,7 +244,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     width = 4 * BAND_HASHES
     bands = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("signature", k * width + 1, F.lit(width)))))
-    banded = nodes.select("id", bands.alias("k", "band")).select("id", "band")
+    banded = nodes.select("id", bands.alias("k", "band"))
     crowds = banded.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = stored(banded.join(crowds, "band"))
     involved = members.groupBy("id").agg(F.sum("crowd").alias("weight"))
@@ -194,10 +256,10 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nearest = weighted.join(hubs, "band").groupBy("id").agg(F.max("hub").alias("hub")).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a <> b")
     links = stored(confirmed(survivors(nearest, signatures), texts))
 
-    placed = members.select("id", "band").join(connected_components(links), F.col("id") == F.col("node"), "left")
-    placed = stored(placed.select("id", "band", F.coalesce("component", "id").alias("component")))
-    pairs = stored(compare_parts(placed, signatures))
-    links = links.unionAll(stored(confirmed(pairs, texts)))
+    placed = members.join(connected_components(links), F.col("id") == F.col("node"), "left")
+    placed = stored(placed.select("id", "k", "band", F.coalesce("component", "id").alias("component")))
+    met = stored(compare_parts(placed, signatures))
+    links = links.unionAll(stored(confirmed_parts(met, texts)))
 
     components = connected_components(links)
     reached = groups.join(components, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component"))
