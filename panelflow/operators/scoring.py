@@ -10,7 +10,7 @@ steps, so the per-series work is bounded whatever the table size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,22 +56,42 @@ def score_rows(features: DataFrame, cols: Sequence[str], weights: Sequence[float
     return features.withColumn("score", logistic(linear))
 
 
+def score_terms(features: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Incident probability from a fitted model: one weight per feature column, and ``intercept``.
+
+    NULL when any term is NULL.
+    """
+    linear = F.lit(weights.get("intercept", 0.0))
+    for term, weight in weights.items():
+        if term != "intercept":
+            linear = linear + F.lit(weight) * F.col(term)
+    return features.withColumn("score", logistic(linear))
+
+
 def score_latest_window(readings: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
                         centers: Sequence[float] = METRIC_CENTERS, scales: Sequence[float] = METRIC_SCALES,
                         weights: Sequence[float] = FEATURE_WEIGHTS, intercept: float = INTERCEPT,
                         lookback_minutes: int = LOOKBACK_MINUTES, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Score the last grid step of every series; returns ``keys``, ``ts`` and ``score``.
+    """Score the last grid step of every series; returns ``keys``, ``ts`` and ``score``."""
+    features = latest_features(readings, keys, ts, cols, centers, scales, lookback_minutes, window_minutes)
+    return score_rows(features, cols, weights, intercept).select(*keys, "ts", "score")
+
+
+def latest_features(readings: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
+                    centers: Sequence[float] = METRIC_CENTERS, scales: Sequence[float] = METRIC_SCALES,
+                    lookback_minutes: int = LOOKBACK_MINUTES, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Scaled value, one-day mean and deviation of each metric at the last grid step of every series.
 
-    ``readings`` must already have NaN as NULL.  Readings sharing a key and time
+    Only each series' last day and fifteen minutes reach the averaging shuffle.  ``readings`` must already have NaN as NULL.  Readings sharing a key and time
     are averaged first.  Series with fewer than two grid steps give no row.
     """
     keys = list(keys)
     cols = list(cols)
-    r = readings.groupBy(*keys, ts).agg(*[F.avg(c).alias(c) for c in cols])
-    newest = r.groupBy(*keys).agg(F.max(ts).alias("_T"))
-    sliced = r.join(newest, on=keys, how="inner").filter(
+    newest = readings.groupBy(*keys).agg(F.max(ts).alias("_T"))
+    recent = readings.join(newest, on=keys, how="inner").filter(
         F.unix_micros(F.col(ts)) >= F.unix_micros(F.col("_T")) - F.lit(lookback_minutes * MICROS_PER_MINUTE)
     )
+    sliced = recent.groupBy(*keys, ts, "_T").agg(*[F.avg(c).alias(c) for c in cols])
     bounds = sliced.groupBy(*keys).agg(F.min(ts).alias("_t0"), F.first("_T").alias("_T"))
     bounds = bounds.withColumn(
         "_K", F.floor((F.unix_micros("_T") - F.unix_micros("_t0")) / MICROS_PER_MINUTE).cast("long")
@@ -94,9 +114,8 @@ def score_latest_window(readings: DataFrame, keys: Sequence[str], ts: str, cols:
             F.stddev_samp(c).alias(f"{c}_std"),
         ]
     feats = last.groupBy(*keys, "_t0", "_K").agg(*aggs)
-    scored = score_rows(feats, cols, weights, intercept)
-    out_ts = F.timestamp_micros(F.unix_micros("_t0") + F.col("_K") * MICROS_PER_MINUTE).alias("ts")
-    return scored.select(*keys, out_ts, "score")
+    out_ts = F.timestamp_micros(F.unix_micros("_t0") + F.col("_K") * MICROS_PER_MINUTE)
+    return feats.withColumn("ts", out_ts).drop("_t0", "_K")
 
 
 def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequence[float] = METRIC_CENTERS,

@@ -107,6 +107,22 @@ def score_incidents_by_minute(spark: SparkSession, root: str) -> DataFrame:
     return sc.score_latest_window(minutes, KEYS, "timestamp", METRICS).select("entity", "ts", "score")
 
 
+def score_with_fitted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Incident probability per service under the stored scaler and incident model.
+
+    Both tables hold one row per metric or feature, so they are read like any fitted model's
+    parameters.  A metric without a scaler row is an error.
+    """
+    scaler = {r["metric"]: r for r in read_table(spark, root, "metric_scaler").collect()}
+    weights = {r["term"]: r["weight"] for r in read_table(spark, root, "incident_model").collect()}
+    rows = ts.nan_to_null(readings(spark, root), METRICS)
+    features = sc.latest_features(
+        rows, KEYS, "timestamp", METRICS,
+        [scaler[m]["center"] for m in METRICS], [scaler[m]["scale"] for m in METRICS],
+    )
+    return sc.score_terms(features, weights).select("entity", "ts", "score")
+
+
 def backfill_incident_scores(spark: SparkSession, root: str) -> DataFrame:
     """Incident score of every service at every minute with data, as of that minute."""
     minutes = minute_average_metrics(spark, root)

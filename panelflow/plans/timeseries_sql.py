@@ -154,9 +154,22 @@ FROM feats
 _LINEAR = "-3 + " + " + ".join(f"0.5 * {m} + 1.0 * {m}_mean + 0.8 * {m}_std" for m in METRICS)
 _SCALED = ", ".join(f"({m} - {CENTERS[m]}) / {SCALES[m]} AS {m}" for m in METRICS)
 
-SCORE_INCIDENTS_SQL = score_sql(
-    "(SELECT entity, \"timestamp\", " + ", ".join(_clean(m) + f" AS {m}" for m in METRICS) + " FROM metric_readings)",
-    "entity", '"timestamp"', METRICS, _SCALED, _LINEAR,
+_CLEAN_READINGS = (
+    "(SELECT entity, \"timestamp\", " + ", ".join(_clean(m) + f" AS {m}" for m in METRICS) + " FROM metric_readings)"
+)
+SCORE_INCIDENTS_SQL = score_sql(_CLEAN_READINGS, "entity", '"timestamp"', METRICS, _SCALED, _LINEAR)
+
+# The same scorer with its scaler and weights looked up in the stored model's tables.
+SCORE_WITH_FITTED_MODEL_SQL = score_sql(
+    _CLEAN_READINGS, "entity", '"timestamp"', METRICS,
+    ", ".join(
+        f"({m} - (SELECT center FROM metric_scaler WHERE metric = '{m}'))"
+        f" / (SELECT scale FROM metric_scaler WHERE metric = '{m}') AS {m}" for m in METRICS
+    ),
+    "(SELECT weight FROM incident_model WHERE term = 'intercept') + " + " + ".join(
+        f"(SELECT weight FROM incident_model WHERE term = '{m}{part}') * {m}{part}"
+        for m in METRICS for part in ("", "_mean", "_std")
+    ),
 )
 
 SCORE_INCIDENTS_BY_MINUTE_SQL = (

@@ -32,6 +32,8 @@ SCHEMAS = {
         "entity STRING, timestamp TIMESTAMP, ingested_at TIMESTAMP, source_host STRING, "
         "cpu_load DOUBLE, latency_ms DOUBLE, error_rate DOUBLE, queue_depth DOUBLE"
     ),
+    "metric_scaler": "metric STRING, center DOUBLE, scale DOUBLE",
+    "incident_model": "term STRING, weight DOUBLE",
     "scoring_requests": "request_id BIGINT, entity STRING, received_at TIMESTAMP, payload STRING",
     "band_increments": "series_id BIGINT, step INT, increment DOUBLE",
     "track_waypoints": "track_id BIGINT, dim INT, seq INT, t DOUBLE, x DOUBLE",

@@ -17,7 +17,7 @@ os.environ.setdefault("TZ", "UTC")
 OWN_TABLES = (
     "risk_metrics", "cred_detail", "applications", "product_map", "support_map", "day_type_plan",
     "calib_results", "metric_readings", "scoring_requests", "band_increments", "track_waypoints",
-    "segment_states", "documents",
+    "segment_states", "documents", "metric_scaler", "incident_model",
 )
 
 

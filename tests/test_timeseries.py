@@ -24,6 +24,7 @@ CASES = [
     ("rolling_day_features", ref.ROLLING_DAY_FEATURES_SQL),
     ("score_incidents", ref.SCORE_INCIDENTS_SQL),
     ("score_incidents_by_minute", ref.SCORE_INCIDENTS_BY_MINUTE_SQL),
+    ("score_with_fitted_model", ref.SCORE_WITH_FITTED_MODEL_SQL),
 ]
 
 
