@@ -2,12 +2,12 @@
 
 The words of a host's pages are laid end to end and their suffixes sorted, so passages that several
 pages share stand next to each other.  Passages found on enough distinct pages are the site's
-boilerplate and go; runs that are a page's own stay.  Markup has the last word where it is clear:
-text in elements for menus, adverts, forms, comments and the like is never kept, and an article that
-the page marks as such is kept whole, though other pages may carry a copy.
+boilerplate and go, wherever they stand; runs that are a page's own stay.  Markup is evidence: menus,
+forms, adverts, comments and the like are never read.  In an article only whole repeated sentences go,
+and an article that other pages repeat nearly in full is a copy, not boilerplate, and stays.
 
-Large hosts are dealt out in shards of a few hundred pages.  Boilerplate stands on most pages of a
-site and so shows in every shard, while no task has to hold a whole host.
+Large hosts are dealt out in shards of a few hundred pages.  Each shard counts its own passages and the
+counts are added up over the host, so no task has to hold a whole host and its size changes no verdict.
 """
 
 from __future__ import annotations
@@ -20,12 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.texts import BYTE_CODES, EXACT_SPACED_WORDS, slices, span_hashes, spans
+from panelflow.llm.texts import BYTE_CODES, EXACT_SPACED_WORDS, slices, span_hashes, spans, windows
 from panelflow.sources.tables import bounded_broadcast
 
 SHARD_PAGES = 256
-# Passages of this many words count (a power of 2), if they stand on this many pages and this share of the shard.
-PASSAGE_WORDS, LEAST_PAGES, LEAST_SHARE = 8, 3, 0.1
+# Passages of this many words (a power of 2) are boilerplate if they stand on this many pages of the host.
+PASSAGE_WORDS, LEAST_PAGES = 8, 3
+# An article with this share of its words in repeated passages is a copy of a text.
+COPIED_SHARE = 0.75
+# Bytes of a passage's hash that tell it from the others of its host and part.
+KEY_BYTES = 5
+KEY_BITS = np.uint64(8 * KEY_BYTES)
+SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)\]]*\Z""")
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -106,46 +112,103 @@ def raw_end(page: str, name: str, at: int) -> int:
     return found.end() if found else len(page)
 
 
-def repeated_words(words: np.ndarray, pages: np.ndarray, n_pages: int) -> np.ndarray:
-    """Whether each word lies in a passage that enough distinct pages share.
+def page_words(found: list[tuple[list[str], list[bool]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word of the pages' blocks, each block's bounds in them, and each page's."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, _, data, bounds in slices(pa.array([x for texts, _ in found for x in texts], pa.string())):
+        starts, ends, words = spans(EXACT_SPACED_WORDS[data] > 0, bounds)
+        hashes.append(span_hashes(BYTE_CODES[data], starts, ends))
+        counts.append(np.diff(words))
+    blocks = np.append(0, np.cumsum(np.concatenate(counts)))
+    return np.concatenate(hashes), blocks, blocks[np.append(0, np.cumsum([len(texts) for texts, _ in found], dtype=np.int64))]
+
+
+def count_passages(words: np.ndarray, bounds: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every distinct passage, and on how many distinct ``pages`` it stands.
 
     Sorts the suffixes of the joined word streams by their first ``PASSAGE_WORDS`` words, doubling the
     sorted length each time; suffixes with equal beginnings get equal ranks.
     """
-    covered = np.zeros(len(words) + 1, np.int64)
-    if len(words) < PASSAGE_WORDS:
-        return covered[:-1] > 0
+    hashes, own, first = windows(words, bounds, PASSAGE_WORDS)
+    if not len(hashes):
+        return hashes, np.zeros(0, np.int64)
     rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
     length = 1
     while length < PASSAGE_WORDS:
         following = np.append(rank[length:], np.full(length, -1)) + 1
         rank = np.unique(rank * (len(words) + 1) + following, return_inverse=True)[1].astype(np.int64)
         length *= 2
-    whole = np.flatnonzero(pages[: len(pages) - PASSAGE_WORDS + 1] == pages[PASSAGE_WORDS - 1 :])
-    distinct = np.unique(rank[whole] * n_pages + pages[whole]) // n_pages
-    spread = np.bincount(distinct, minlength=len(words))
-    starts = whole[spread[rank[whole]] >= max(LEAST_PAGES, LEAST_SHARE * n_pages)]
+    n_pages = int(pages.max()) + 1
+    distinct = np.unique(rank[first] * n_pages + pages[own]) // n_pages
+    ranks, at = np.unique(rank[first], return_index=True)
+    return hashes[at], np.bincount(distinct, minlength=len(words))[ranks]
+
+
+def passage_names(hashes: np.ndarray, n_parts: int) -> np.ndarray:
+    """The part of the host's passages that each hash falls into, above its key there."""
+    part = (hashes >> KEY_BITS) % np.uint64(n_parts)
+    return (part << KEY_BITS) | (hashes & ((np.uint64(1) << KEY_BITS) - np.uint64(1)))
+
+
+def packed(names: np.ndarray) -> bytes:
+    """The names' keys, without the part."""
+    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
+    return keys.view("<u8").ravel()
+
+
+def covered_words(words: np.ndarray, bounds: np.ndarray, n_parts: int, common: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a passage with one of the ``common`` names."""
+    hashes, _, first = windows(words, bounds, PASSAGE_WORDS)
+    starts = first[np.isin(passage_names(hashes, n_parts), common)]
+    covered = np.zeros(len(words) + 1, np.int64)
     np.add.at(covered, starts, 1)
     np.add.at(covered, starts + PASSAGE_WORDS, -1)
     return np.cumsum(covered)[:-1] > 0
 
 
-def unique_runs(block: str, covered: np.ndarray) -> str:
+def unique_runs(block: str, covered: np.ndarray, prose: bool = False) -> str:
     """The block without its repeated passages.
 
     A passage can run on from one block into the next.  A few covered words at the edge of a block with
-    words of its own are chance, so there only runs of a whole passage's length go.
+    words of its own are chance, so there only runs of a whole passage's length go.  Common phrases
+    repeat in ``prose`` too, so there only whole sentences go.
     """
     if not covered.any() or covered.all():
         return "" if covered.any() else block
     edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
     words = block.split(" ")
     for start, end in zip(edges[-2::-2].tolist(), edges[::-2].tolist()):
+        if prose:
+            while 0 < start < end and not SENTENCE_END.search(words[start - 1]):
+                start += 1
+            while start < end < len(covered) and not SENTENCE_END.search(words[end - 1]):
+                end -= 1
         if end - start >= PASSAGE_WORDS:
             del words[start:end]
     return " ".join(words)
 
 
+def main_text(blocks: list[str], inside: list[bool], marks: list[np.ndarray]) -> str:
+    """The blocks' text without boilerplate, given whether an article holds each block and its covered words.
+
+    Blocks too short for a passage can't be tested.  Next to articles that hold most of the page's text,
+    such blocks are taken for labels and go.
+    """
+    marked = [m for m, main in zip(marks, inside) if main]
+    copied = sum(int(m.sum()) for m in marked) >= COPIED_SHARE * sum(map(len, marked))
+    kept = [x if main and copied else unique_runs(x, m, main) for x, m, main in zip(blocks, marks, inside)]
+    if any(inside) and not all(inside):
+        sizes = [len(x.split()) for x in kept]
+        if 2 * sum(n for n, main in zip(sizes, inside) if main) > sum(sizes):
+            kept = [x for x, n, main in zip(kept, sizes, inside) if main or n >= PASSAGE_WORDS]
+    return "\n".join(x for x in kept if x)
+
+
 def extract_page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``id_col``, ``url_col``, ``text``, ``n_chars`` and ``n_repeated``.
 
@@ -157,34 +220,56 @@ def extract_page_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                           F.coalesce(F.regexp_extract(url_col, "//([^/?#]+)", 1), F.lit("")).alias("host"))
     large = source.groupBy("host").count().where(F.col("count") > SHARD_PAGES)
-    dealt = source.join(bounded_broadcast(large), "host", "left")
-    shard = F.pmod(F.xxhash64("id", "url"), F.ceil(F.coalesce("count", F.lit(1)) / SHARD_PAGES))
+    shards = F.ceil(F.coalesce("count", F.lit(1)) / SHARD_PAGES).cast("int")
+    dealt = source.join(bounded_broadcast(large), "host", "left").withColumn("shards", shards).drop("count")
+    # Repeated rows of a page share a shard, where they count as one page.
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id", "url"), "shards").cast("int"))
     kinds = {x.name: x.dataType.simpleString() for x in source.schema}
 
-    def extract(table: pa.Table) -> pa.Table:
+    def count(table: pa.Table) -> pa.Table:
+        """The shard's passages, dealt into as many parts as the host has shards."""
+        words, _, bounds = page_words([page_blocks(x.as_py()) for x in table["html"]])
+        seen = {}
+        pages = np.array([seen.setdefault(x, len(seen)) for x in zip(table["id"].to_pylist(), table["url"].to_pylist())], np.int64)
+        hashes, spread = count_passages(words, bounds, pages)
+        host, shard, n_parts = (table[x][0].as_py() for x in ("host", "shard", "shards"))
+        if n_parts == 1:
+            hashes, spread = hashes[spread >= LEAST_PAGES], spread[spread >= LEAST_PAGES]
+        names = passage_names(hashes, n_parts)
+        order = np.argsort(names)
+        names, spread = names[order], np.minimum(spread[order], LEAST_PAGES).astype(np.uint8)
+        ends = np.searchsorted(names >> KEY_BITS, np.arange(n_parts + 1).astype(np.uint64))
+        full = np.flatnonzero(np.diff(ends)).tolist()
+        return pa.table({
+            "host": pa.array([host] * len(full), pa.string()), "part": pa.array(full, pa.int32()), "shard": pa.array([shard] * len(full), pa.int32()),
+            "keys": pa.array([packed(names[ends[k] : ends[k + 1]]) for k in full], pa.binary()),
+            "spread": pa.array([spread[ends[k] : ends[k + 1]].tobytes() for k in full], pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """For each shard, those of its passages that enough pages of the host share."""
+        keys = [unpacked(x.as_py()) for x in table["keys"]]
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        spread = np.frombuffer(b"".join(table["spread"].to_pylist()), np.uint8)
+        common = found[np.bincount(place, spread) >= LEAST_PAGES]
+        own = [packed(x[np.isin(x, common)]) for x in keys]
+        return table.select(["host", "part", "shard"]).append_column("keys", pa.array(own, pa.binary())).filter(pa.array([len(x) > 0 for x in own], pa.bool_()))
+
+    def extract(table: pa.Table, common: pa.Table) -> pa.Table:
         found = [page_blocks(x.as_py()) for x in table["html"]]
-        blocks = pa.array([x for texts, _ in found for x in texts], pa.string())
-        page = np.repeat(np.arange(len(found)), [len(texts) for texts, _ in found])
-        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for _, _, data, bounds in slices(blocks):
-            starts, ends, words = spans(EXACT_SPACED_WORDS[data] > 0, bounds)
-            hashes.append(span_hashes(BYTE_CODES[data], starts, ends))
-            counts.append(np.diff(words))
-        counts = np.concatenate(counts)
-        covered = repeated_words(np.concatenate(hashes), np.repeat(page, counts), len(found))
-        bounds = np.append(0, np.cumsum(counts))
+        words, blocks, bounds = page_words(found)
+        names = [unpacked(keys.as_py()) | (np.uint64(part.as_py()) << KEY_BITS) for part, keys in zip(common["part"], common["keys"])]
+        n_parts = table["shards"][0].as_py() if len(table) else 1
+        covered = covered_words(words, bounds, n_parts, np.concatenate([np.zeros(0, np.uint64), *names]))
         texts, repeated, at = [], [], 0
         for own, inside in found:
-            marks = [covered[bounds[k] : bounds[k + 1]] for k in range(at, at + len(own))]
+            marks = [covered[blocks[k] : blocks[k + 1]] for k in range(at, at + len(own))]
             at += len(own)
             repeated.append(int(sum(m.sum() for m in marks)))
-            if any(inside):
-                kept = [x for x, main in zip(own, inside) if main]
-            else:
-                kept = [unique_runs(x, m) for x, m in zip(own, marks)]
-            texts.append("\n".join(x for x in kept if x))
+            texts.append(main_text(own, inside, marks))
         return pa.table([table["id"], table["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64()), pa.array(repeated, pa.int64())],
                         [id_col, url_col, "text", "n_chars", "n_repeated"])
 
-    return dealt.withColumn("shard", shard).groupBy("host", "shard").applyInArrow(
+    counted = dealt.groupBy("host", "shard").applyInArrow(count, "host string, part int, shard int, keys binary, spread binary")
+    common = counted.groupBy("host", "part").applyInArrow(add_up, "host string, part int, shard int, keys binary")
+    return dealt.groupBy("host", "shard").cogroup(common.groupBy("host", "shard")).applyInArrow(
         extract, f"`{id_col}` {kinds['id']}, `{url_col}` string, text string, n_chars bigint, n_repeated bigint")

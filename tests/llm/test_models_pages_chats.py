@@ -42,6 +42,33 @@ def test_page_text(spark):
     assert (got[4], got[5], got[6]) == ("A b\none two three\nfour", "", "cut <")
 
 
+def page_texts(spark, rows):
+    return {r["page_id"]: r["text"] for r in page_text.extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_repeated_passages_decide_in_marked_pages_too(spark):
+    """Made-up pages: a notice inside articles, a teaser card beside a plain body, and copies of one article."""
+    notice = "Sign our petition today and help to save the old mill."
+    own = [" ".join(f"w{k}x{i}" for i in range(20)) + "." for k in range(4)]
+    rows = [(k, "http://a.example/", f"<article><p>{own[k]}</p><p>{notice}</p><p>More: {own[k]} {notice}</p></article>") for k in range(4)]
+    rows += [(4, "http://b.example/", f"<div>{own[0]}</div><article>Read this</article>")]
+    rows += [(k, "http://c.example/", f"<article>{own[1]}</article>") for k in range(5, 9)]
+    rows += [(9, "http://d.example/", f"<div>{own[2]}</div>")] * 4
+    got = page_texts(spark, rows)
+    assert [got[k] for k in range(4)] == [f"{x}\nMore: {x}" for x in own]
+    assert got[4] == f"{own[0]}\nRead this"
+    assert [got[k] for k in range(5, 10)] == [own[1]] * 4 + [own[2]]
+
+
+def test_host_size_changes_no_verdict(spark, monkeypatch):
+    """Made-up host whose notice stands on 4 of 60 pages, dealt into many shards."""
+    monkeypatch.setattr(page_text, "SHARD_PAGES", 5)
+    notice = "<div>This part of the site is closed until next spring</div>"
+    own = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(60)]
+    got = page_texts(spark, [(k, "http://a.example/", f"{notice if k % 15 == 0 else ''}<div>{own[k]}</div>") for k in range(60)])
+    assert [got[k] for k in range(60)] == own
+
+
 def test_only_maximal_chats_stay(spark):
     """Made-up logs: 1 begins 2, 3 repeats 2, 4 differs, 5 has nulls."""
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "yo"), (3, 0, "user", "hi"), (3, 1, "bot", "yo"), (4, 0, "user", "hey"), (5, None, None, None), (None, 1, "user", "x")]
