@@ -39,8 +39,10 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 CHROME = {"head", "nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
 CHROME_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent notice gdpr popup modal overlay newsletter "
-    "subscribe signup login sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead comment comments disqus respond share "
+    "subscribe signup login sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead disqus respond share "
     "sharing social related recommended pagination pager toolbar search complementary contentinfo".split())
+# Comments differ from page to page and are often marked as articles, so only their names tell them.
+COMMENT_NAMES = {"comment", "comments", "comments-area", "comment-list", "comment-body", "comment-respond"}
 ARTICLE_NAMES = {"main"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -49,11 +51,13 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
     """Text blocks of a page outside elements that never hold its main text, and whether an article holds each.
 
-    An element named as an article wins over names such as "header" inside it, except for comments.
+    Names count whole: "has-sidebar" is no sidebar.  An element around an article is never skipped, whatever
+    its name, except for comments.
     """
     texts, inside, pieces = [], [], []
     at, skip, depth, articles = 0, None, 0, []
     page = page or ""
+    tags, k, opened, around = list(TAG.finditer(page)), 0, 0, set()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -62,7 +66,8 @@ def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
             texts.append(text)
             inside.append(bool(articles))
 
-    for tag in TAG.finditer(page):
+    while k < len(tags):
+        tag, k = tags[k], k + 1
         if tag.start() < at:
             continue
         if skip is None:
@@ -72,7 +77,11 @@ def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
             continue
         ending = bool(tag[1])
         if skip is not None:
-            if name == skip:
+            if name in ("article", "main") and not ending and opened not in around and not comments:
+                # Go back and read the element that holds this article.
+                around.add(opened)
+                at, k, skip = tags[opened].start(), opened, None
+            elif name == skip:
                 depth += -1 if ending else 1
                 skip = skip if depth else None
             elif name in RAW and not ending:
@@ -93,9 +102,11 @@ def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
             continue
         if name in VOID or name in ("html", "body"):
             continue
-        words = {x for m in NAMED.finditer(tag[3]) for x in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in tag[3] else set()
-        if name in CHROME and not (articles and name == "header") or name not in ("article", "main") and words & CHROME_NAMES or words & {"comment", "comments"}:
-            skip, depth = name, 1
+        words = {x for m in NAMED.finditer(tag[3]) for x in (m[1] or m[2] or m[3] or "").lower().split()} if "=" in tag[3] else set()
+        comments = bool(words & COMMENT_NAMES)
+        chrome = name in CHROME and not (articles and name == "header") or name not in ("article", "main") and words & CHROME_NAMES
+        if comments or chrome and k - 1 not in around:
+            skip, depth, opened = name, 1, k - 1
         elif articles and name == articles[-1][0]:
             articles[-1][1] += 1
         elif name in ("article", "main") or words & ARTICLE_NAMES:

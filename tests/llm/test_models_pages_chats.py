@@ -60,6 +60,16 @@ def test_repeated_passages_decide_in_marked_pages_too(spark):
     assert [got[k] for k in range(5, 10)] == [own[1]] * 4 + [own[2]]
 
 
+def test_names_count_whole_and_articles_are_reached():
+    """Made-up pages whose containers have names that resemble menus and the like."""
+    for around in ("div class='content has-sidebar'", "div id=page-with-menu", "div class=sidebar", "form", "div class=menu><div class=ad"):
+        name = around.split()[0]
+        page = f"<nav>no</nav><{around}><p>lead</p><article>one<section class='related-work'>two</section></article></{name}>"
+        assert page_text.page_blocks(page) == (["lead", "one", "two"], [False, True, True])
+    comments = "<article>one</article><ol class='comment-list'><li><article>no</article></ol><div class='ad'>no</div><p>two"
+    assert page_text.page_blocks(comments) == (["one", "two"], [True, False])
+
+
 def test_host_size_changes_no_verdict(spark, monkeypatch):
     """Made-up host whose notice stands on 4 of 60 pages, dealt into many shards."""
     monkeypatch.setattr(page_text, "SHARD_PAGES", 5)
