@@ -8,12 +8,13 @@ the text's one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelflow.llm.labelled import held_out, training_texts
 from panelflow.llm.texts import slices
@@ -123,22 +124,25 @@ def train(texts: DataFrame) -> list[np.ndarray]:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  threshold: float = 0.3) -> DataFrame:
+                  threshold: float = 0.3, keep: Sequence[str] = ()) -> DataFrame:
     """Probability that each text is of good quality.
 
     Learns from about ``TRAINING_TEXTS`` labelled documents, none of them held out.  Returns
     ``id_col``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).  Null
-    and empty texts get one fixed score; equal texts get equal scores.
+    and empty texts get one fixed score; equal texts get equal scores.  Columns named in ``keep`` are
+    passed through in a struct ``kept``, so that callers need no join to get back to their rows.
     """
     filters, layer, head = train(training_texts(docs, labels, label_col, TRAINING_TEXTS, id_col, text_col))
-    source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    passed = [F.struct(*(docs[x] for x in keep)).alias("kept")] if keep else []
+    source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), *passed)
+    carried = [x for x in source.columns if x != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in slices(batch.column("text"), SLICE):
                 most, chunks = chunk_maxima(filters, data, bounds)
                 own = sigmoid(text_features(most @ layer[:-1] + layer[-1], chunks) @ head)
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, last - first), pa.array(own)], ["id", "score"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(x).slice(first, last - first) for x in carried), pa.array(own)], [*carried, "score"])
 
-    scored = source.mapInArrow(score, f"id {source.schema['id'].dataType.simpleString()}, score double")
-    return scored.select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    scored = source.mapInArrow(score, StructType([source.schema[x] for x in carried]).add("score", "double"))
+    return scored.select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), *carried[1:])
