@@ -6,6 +6,7 @@ environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,18 @@ from panelflow.llm.byte_quality import score_quality
 from panelflow.llm.chats import render_maximal_chats
 from panelflow.llm.decontamination import find_benchmark_text
 from panelflow.llm.near_duplicates import find_near_duplicates
+from panelflow.llm.packing import pack_documents
 from panelflow.llm.page_text import extract_page_text
 from panelflow.llm.perplexity import filter_by_perplexity
 from panelflow.llm.personal_data import find_personal_data, listed
+from panelflow.llm.texts import stored
 from panelflow.llm.token_records import read_records, write_records
 from panelflow.llm.toxicity import score_toxicity
+from panelflow.llm.vector_codes import encode_vectors, fit_codebooks
+from panelflow.llm.whitening import fit_whitening, identity_error, whiten_vectors
 
 END_OF_TEXT = 2
+SEPARATOR = 0
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +89,29 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document."""
     return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the principal axes of all, one row per axis, with measures of the fit."""
+    vectors = table(spark, folder, "embeddings")
+    model = fit_whitening(vectors)
+    explained = F.array(*(F.lit(float(x)) for x in model.variances / model.total_variance)).cast("array<double>")
+    return whiten_vectors(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(identity_error(vectors, model)).alias("identity_error"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in as few sequences as can be."""
+    return pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), SEPARATOR, digests=True)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, with its error, that of all embeddings with its label, and a digest of the codebooks."""
+    vectors = table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    codes = stored(encode_vectors(vectors, codebooks, keep=("label",)))
+    errors = codes.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
