@@ -131,10 +131,12 @@ def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, steps: int = STEPS
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, block = whole_steps(batch.column(0), length, steps)
+            if not len(rows):
+                continue
             block = cut(block, len(books))
-            found = [nearest(block[:, k], books[k]) for k in range(len(books) if len(rows) else 0)]
-            codes = np.array([x for x, _ in found], np.uint8).reshape(-1, len(rows)).T
-            error = np.array([x for _, x in found]).reshape(-1, len(rows)).sum(0)
+            found = [nearest(block[:, k], books[k]) for k in range(len(books))]
+            codes = np.array([x for x, _ in found], np.uint8).T
+            error = np.sum([x for _, x in found], axis=0)
             others = [pc.take(x, pa.array(rows)) for x in batch.columns[1:]]
             yield pa.RecordBatch.from_arrays([*others, pa.array([x.tobytes() for x in codes], pa.binary()), pa.array(error.astype(np.int64))],
                                              [id_col, *keep, "code", "error"])
