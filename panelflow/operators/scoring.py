@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ METRIC_SCALES = (20.0, 60.0, 0.02, 8.0)
 
 # Logistic incident model: weights of a metric's scaled value, its one-day mean
 # and its one-day deviation, and the intercept.
+FEATURE_PARTS = ("", "_mean", "_std")
 FEATURE_WEIGHTS = (0.5, 1.0, 0.8)
 INTERCEPT = -3.0
 
@@ -43,38 +46,49 @@ def logistic(linear: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
 
 
-def score_rows(features: DataFrame, cols: Sequence[str], weights: Sequence[float] = FEATURE_WEIGHTS,
-               intercept: float = INTERCEPT) -> DataFrame:
-    """Incident probability from each metric's value, ``_mean`` and ``_std`` columns.
+def feature_columns(cols: Sequence[str]) -> list[str]:
+    """Names of each metric's value, mean and deviation."""
+    return [c + part for c in cols for part in FEATURE_PARTS]
 
-    NULL when any term is NULL.
-    """
-    linear = F.lit(intercept)
-    for c in cols:
-        linear = linear + F.lit(weights[0]) * F.col(c) + F.lit(weights[1]) * F.col(f"{c}_mean") \
-            + F.lit(weights[2]) * F.col(f"{c}_std")
-    return features.withColumn("score", logistic(linear))
 
+def model_weights(cols: Sequence[str], weights: Sequence[float] = FEATURE_WEIGHTS,
+                  intercept: float = INTERCEPT) -> dict[str, float]:
+    """One weight per feature column when every metric's value, mean and deviation weigh the same."""
+    return {"intercept": intercept,
+            **{c + part: w for c in cols for part, w in zip(FEATURE_PARTS, weights)}}
 
-def score_terms(features: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Incident probability from a fitted model: one weight per feature column, and ``intercept``.
 
-    NULL when any term is NULL.
-    """
+def linear_score(weights: Mapping[str, float]) -> Column:
+    """Intercept plus weight times feature, over all feature columns that ``weights`` names."""
     linear = F.lit(weights.get("intercept", 0.0))
     for term, weight in weights.items():
         if term != "intercept":
             linear = linear + F.lit(weight) * F.col(term)
-    return features.withColumn("score", logistic(linear))
+    return linear
+
+
+def score_rows(features: DataFrame, model: Mapping[str, float] | PipelineModel) -> DataFrame:
+    """``features`` with the incident probability in ``score``.
+
+    ``model`` is a fitted pipeline that ends in a binary classifier, or one weight per feature column and
+    ``intercept``.  NULL when any feature in use is NULL.
+    """
+    if isinstance(model, PipelineModel):
+        incident = vector_to_array("probability")[1]
+        return model.transform(features).select(*features.columns, F.nanvl(incident, F.lit(None).cast("double")).alias("score"))
+    return features.withColumn("score", logistic(linear_score(model)))
 
 
 def score_latest_window(readings: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
                         centers: Sequence[float] = METRIC_CENTERS, scales: Sequence[float] = METRIC_SCALES,
-                        weights: Sequence[float] = FEATURE_WEIGHTS, intercept: float = INTERCEPT,
+                        model: Mapping[str, float] | PipelineModel | None = None,
                         lookback_minutes: int = LOOKBACK_MINUTES, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Score the last grid step of every series; returns ``keys``, ``ts`` and ``score``."""
+    """Score the last grid step of every series; returns ``keys``, ``ts`` and ``score``.
+
+    Without a ``model`` the fixed weights apply.
+    """
     features = latest_features(readings, keys, ts, cols, centers, scales, lookback_minutes, window_minutes)
-    return score_rows(features, cols, weights, intercept).select(*keys, "ts", "score")
+    return score_rows(features, model_weights(cols) if model is None else model).select(*keys, "ts", "score")
 
 
 def latest_features(readings: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
@@ -119,9 +133,8 @@ def latest_features(readings: DataFrame, keys: Sequence[str], ts: str, cols: Seq
 
 
 def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequence[float] = METRIC_CENTERS,
-                       scales: Sequence[float] = METRIC_SCALES, weights: Sequence[float] = FEATURE_WEIGHTS,
-                       intercept: float = INTERCEPT, lookback_minutes: int = LOOKBACK_MINUTES,
-                       window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+                       scales: Sequence[float] = METRIC_SCALES, weights: Mapping[str, float] | None = None,
+                       lookback_minutes: int = LOOKBACK_MINUTES, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Score each ``(entity, minute)`` holding data as if the scorer ran at that minute.
 
     For minute ``m`` the scorer sees the data minutes in ``[m - lookback, m]``,
@@ -133,8 +146,10 @@ def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequenc
     constant edges.  Each minute needs four equi-join lookups into that grid
     (slice start, first known after it, window start, the minute itself), so the
     work is linear in the grid size.  Minutes without a defined score give no row.
+    ``weights`` holds one weight per feature column and ``intercept``; by default the fixed ones.
     """
     cols = list(cols)
+    weights = model_weights(cols) if weights is None else weights
     bounds = minutes.groupBy("entity").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     grid = minute_grid(bounds, ["entity"], "lo", "hi")
     data = minutes.select("entity", "minute", *cols, F.lit(True).alias("_data"))
@@ -189,11 +204,12 @@ def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequenc
         s2 = lead * Fc["z"] * Fc["z"] + mid2 + trail * Lc["z"] * Lc["z"]
         raw_var = (s2 - s1 * s1 / n) / (n - 1)
         var = F.when(raw_var > F.lit(1e-12) * s2 / n, raw_var).otherwise(F.lit(0.0))
-        term = F.lit(weights[0]) * Lc["z"] + F.lit(weights[1]) * (s1 / n) + F.lit(weights[2]) * F.sqrt(var)
-        terms.append(F.when(ok, term).alias(f"_term_{c}"))
+        parts = {c: Lc["z"], f"{c}_mean": s1 / n, f"{c}_std": F.sqrt(var)}
+        term = sum((F.lit(weights[k]) * x for k, x in parts.items() if k in weights), F.lit(0.0))
+        terms.append(F.when(ok | F.lit(not parts.keys() & weights.keys()), term).alias(f"_term_{c}"))
     # One column per metric keeps each generated method small.
     asks = materialize(asks.select("entity", "minute", *terms))
-    linear = F.lit(intercept)
+    linear = F.lit(weights.get("intercept", 0.0))
     for c in cols:
         linear = linear + F.col(f"_term_{c}")
     out = asks.select("entity", "minute", logistic(linear).alias("score"))

@@ -79,20 +79,19 @@ def fill_metric_gaps(spark: SparkSession, root: str) -> DataFrame:
     return filled_minutes(minutes).select("entity", "minute", *METRICS)
 
 
+def day_features(filled: DataFrame) -> DataFrame:
+    """Each metric with its one-day rolling mean and deviation, on every filled minute but a service's first."""
+    feats = ts.rolling_features(filled.select("entity", "idx", *METRICS), KEYS, "idx", METRICS, sc.WINDOW_MINUTES)
+    starts = filled.filter(F.col("idx") == 0).select("entity", F.unix_micros("minute").alias("_lo"))
+    out = feats.filter(F.col("idx") > 0).join(starts, on="entity", how="inner")
+    minute = F.timestamp_micros(F.col("_lo") + F.col("idx") * MICROS_PER_MINUTE)
+    return out.select("entity", minute.alias("minute"), *sc.feature_columns(METRICS))
+
+
 def rolling_day_features(spark: SparkSession, root: str) -> DataFrame:
     """One-day rolling mean and deviation of each scaled metric on every filled minute."""
     filled = materialize(filled_minutes(minute_average_metrics(spark, root)))
-    scaled = sc.apply_scaler(filled, METRICS, sc.METRIC_CENTERS, sc.METRIC_SCALES)
-    feats = ts.rolling_features(scaled.select("entity", "idx", *METRICS), KEYS, "idx", METRICS, sc.WINDOW_MINUTES)
-    feats = feats.filter(F.col("idx") > 0)
-    starts = filled.filter(F.col("idx") == 0).select("entity", F.unix_micros("minute").alias("_lo"))
-    out = feats.join(starts, on="entity", how="inner").withColumn(
-        "minute", F.timestamp_micros(F.col("_lo") + F.col("idx") * MICROS_PER_MINUTE)
-    )
-    cols = []
-    for c in METRICS:
-        cols += [c, f"{c}_mean", f"{c}_std"]
-    return out.select("entity", "minute", *cols)
+    return day_features(sc.apply_scaler(filled, METRICS, sc.METRIC_CENTERS, sc.METRIC_SCALES))
 
 
 def score_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -107,20 +106,20 @@ def score_incidents_by_minute(spark: SparkSession, root: str) -> DataFrame:
     return sc.score_latest_window(minutes, KEYS, "timestamp", METRICS).select("entity", "ts", "score")
 
 
-def score_with_fitted_model(spark: SparkSession, root: str) -> DataFrame:
-    """Incident probability per service under the stored scaler and incident model.
+def stored_model(spark: SparkSession, root: str) -> tuple[list[float], list[float], dict[str, float]]:
+    """Centre and scale of each metric, and the weight of each feature, from their tables.
 
-    Both tables hold one row per metric or feature, so they are read like any fitted model's
-    parameters.  A metric without a scaler row is an error.
+    Both tables hold one row per metric or feature.  A metric without a scaler row is an error.
     """
     scaler = {r["metric"]: r for r in read_table(spark, root, "metric_scaler").collect()}
     weights = {r["term"]: r["weight"] for r in read_table(spark, root, "incident_model").collect()}
+    return [scaler[m]["center"] for m in METRICS], [scaler[m]["scale"] for m in METRICS], weights
+
+
+def score_with_fitted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Incident probability per service under the stored scaler and incident model."""
     rows = ts.nan_to_null(readings(spark, root), METRICS)
-    features = sc.latest_features(
-        rows, KEYS, "timestamp", METRICS,
-        [scaler[m]["center"] for m in METRICS], [scaler[m]["scale"] for m in METRICS],
-    )
-    return sc.score_terms(features, weights).select("entity", "ts", "score")
+    return sc.score_latest_window(rows, KEYS, "timestamp", METRICS, *stored_model(spark, root))
 
 
 def backfill_incident_scores(spark: SparkSession, root: str) -> DataFrame:

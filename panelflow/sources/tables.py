@@ -34,6 +34,7 @@ SCHEMAS = {
     ),
     "metric_scaler": "metric STRING, center DOUBLE, scale DOUBLE",
     "incident_model": "term STRING, weight DOUBLE",
+    "incident_reports": "incident_id BIGINT, entity STRING, started_at TIMESTAMP, ended_at TIMESTAMP",
     "scoring_requests": "request_id BIGINT, entity STRING, received_at TIMESTAMP, payload STRING",
     "band_increments": "series_id BIGINT, step INT, increment DOUBLE",
     "track_waypoints": "track_id BIGINT, dim INT, seq INT, t DOUBLE, x DOUBLE",
