@@ -261,14 +261,6 @@ def normalize_shares(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.withColumn("part", F.col("ost").cast("double") / total.cast("double"))
 
 
-def stamp_run(df: DataFrame, run_id: int | None = None, created_at: dt.datetime | None = None) -> DataFrame:
-    """Add the run id (unless a ``fc_id`` column exists) and the creation time."""
-    if run_id is not None:
-        df = df.withColumn("fc_id", F.lit(run_id).cast("bigint"))
-    ts = F.lit(created_at).cast("timestamp") if created_at is not None else F.current_timestamp()
-    return df.withColumn("create_dt", ts)
-
-
 def default_state_rows(runs: DataFrame, n_mobs: int, segment: int | None) -> DataFrame:
     """The absorbing default row for every run in ``runs`` (columns ``fc_id``, ``create_dt``)."""
     return runs.select(

@@ -29,11 +29,6 @@ def nan_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols})
 
 
-def load_metrics(source: DataFrame, ts: str = "timestamp", cols: Sequence[str] = METRICS) -> DataFrame:
-    """Metric readings with NaN as NULL and the time column as a timestamp."""
-    return nan_to_null(source.withColumn(ts, F.col(ts).cast("timestamp")), cols)
-
-
 def minute_of(ts) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_MINUTE) * MICROS_PER_MINUTE)
@@ -55,11 +50,6 @@ def minute_averages(readings: DataFrame, keys: Sequence[str] = ("entity",), ts:
     )
 
 
-def series_bounds(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """First and last time of each series."""
-    return df.groupBy(*keys).agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
-
-
 def trailing_slice(df: DataFrame, keys: Sequence[str], ts: str, lookback: str = "1 day 15 minutes") -> DataFrame:
     """Rows at or after each series' newest time minus ``lookback``.
 
@@ -225,18 +215,6 @@ def rolling_features(grid: DataFrame, keys: Sequence[str], idx: str, cols: Seque
     return joined.select(*keys, idx, *cols, *feats).select(*keys, idx, *ordered)
 
 
-def drop_first(df: DataFrame, keys: Sequence[str], idx: str) -> DataFrame:
-    """Drop each series' first step, whose deviation is undefined."""
-    first = df.groupBy(*keys).agg(F.min(idx).alias("_first"))
-    return df.join(first, on=list(keys), how="inner").filter(F.col(idx) > F.col("_first")).drop("_first")
-
-
-def latest_row(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Each series' newest row, via a grouped ``max_by`` rather than a window."""
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(ts)).alias("_row")).select(*keys, "_row.*")
-
-
 def carry_known(df: DataFrame, keys: Sequence[str], order: str, chunk: Column, values: dict) -> DataFrame:
     """For every row, the last value at or before it and the first value at or after it.
 

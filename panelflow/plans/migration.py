@@ -12,14 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.functions.dates import (
-    cap_delinquency,
-    months_between_calendar,
-    months_on_book,
-    outstanding_balance,
-    register_functions,
-    utc_date,
-)
+from panelflow.functions.dates import outstanding_balance, register_functions, utc_date
 from panelflow.operators import migration as mig
 from panelflow.session import ensure_utc, job_folder, materialize
 from panelflow.sources.runs import read_runs, replace_runs
@@ -36,7 +29,7 @@ CREATED_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 LOAN_TABLES = ("risk_metrics", "cred_detail", "applications", "product_map", "support_map")
 
 
-def load_loan_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def load_loan_tables(spark: SparkSession, root: str | None) -> dict[str, DataFrame]:
     ensure_utc(spark)
     return {name: read_table(spark, root, name) for name in LOAN_TABLES}
 
@@ -48,15 +41,25 @@ def _panel(t: dict, start, end, n_mobs: int, grain: str = "product") -> DataFram
     )
 
 
+def build_panel(spark: SparkSession, root: str | None, start=START, end=END, n_mobs: int = N_MOBS,
+                grain: str = "product") -> DataFrame:
+    """Stored loan panel over ``[start, end]``."""
+    return materialize(_panel(load_loan_tables(spark, root), start, end, n_mobs, grain))
+
+
 def build_flows(spark: SparkSession, root: str, start=START, end=END, n_mobs: int = N_MOBS,
                 grain: str = "product") -> DataFrame:
     """Month-to-month transition flows of the loan panel over ``[start, end]``."""
-    t = load_loan_tables(spark, root)
-    panel = materialize(_panel(t, start, end, n_mobs, grain))
+    panel = build_panel(spark, root, start, end, n_mobs, grain)
     product_col = "product_type_code" if grain == "product" else "segment"
     return mig.transition_flows(panel, product_col)
 
 
+def kept_flows(flows: DataFrame, start=START, end=END) -> DataFrame:
+    """Flows that the original matrix pools: consumer product, below the delinquency limit, outside the blackouts."""
+    return mig.filter_product(mig.exclude_periods(mig.filter_delinquency(flows, end), start, end))
+
+
 def _runs_frame(spark: SparkSession, runs: list[tuple[int, dt.datetime]]) -> DataFrame:
     return spark.createDataFrame(runs, "fc_id BIGINT, create_dt TIMESTAMP")
 
@@ -64,10 +67,8 @@ def _runs_frame(spark: SparkSession, runs: list[tuple[int, dt.datetime]]) -> Dat
 def matrix(spark: SparkSession, root: str, start=START, end=END, n_mobs: int = N_MOBS,
            run_id: int = RUN_ID, created_at: dt.datetime = CREATED_AT) -> DataFrame:
     """Original migration matrix: consumer product, three blackouts, product labelled 1."""
-    flows = build_flows(spark, root, start, end, n_mobs, "product")
-    kept = mig.filter_delinquency(flows, end)
-    kept = mig.exclude_periods(kept, start, end, mig.BLACKOUT_DATES, mig.BLACKOUT_RANGES)
-    kept = mig.filter_product(kept).withColumn("fc_id", F.lit(run_id).cast("bigint"))
+    kept = kept_flows(build_flows(spark, root, start, end, n_mobs), start, end)
+    kept = kept.withColumn("fc_id", F.lit(run_id).cast("bigint"))
     runs = _runs_frame(spark, [(run_id, created_at)])
     return mig.matrix_from_flows(kept, runs, n_mobs, "constant", None)
 
@@ -93,6 +94,13 @@ def _stored_run(spark: SparkSession, path: str, run_id: int) -> DataFrame:
     return read_runs(spark, path, mig.MATRIX_SCHEMA, mig.MATRIX_COLUMNS).filter(F.col("fc_id") == run_id)
 
 
+def store_matrix_run(spark: SparkSession, root: str | None, path: str, start=START, end=END, n_mobs: int = N_MOBS,
+                     run_id: int = RUN_ID, created_at: dt.datetime = CREATED_AT) -> DataFrame:
+    """Compute the original matrix, store it as run ``run_id`` of the table at ``path`` and return the stored run."""
+    replace_runs(matrix(spark, root, start, end, n_mobs, run_id, created_at), path)
+    return _stored_run(spark, path, run_id)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -166,18 +174,6 @@ def detail_attributes(spark: SparkSession, root: str, n_mobs: int = N_MOBS) -> D
     return spark.sql(DETAIL_ATTRIBUTES_SQL.format(n_mobs=int(n_mobs), view=view))
 
 
-def detail_attributes_columns(detail: DataFrame, n_mobs: int = N_MOBS) -> DataFrame:
-    """The same attributes as ``detail_attributes`` through the DataFrame API."""
-    snap = utc_date("gregor_dt")
-    return detail.select(
-        "cred_sid", snap.alias("snapshot_dt"), F.last_day("cred_issue_dt").alias("issue_month_end"),
-        months_between_calendar(snap, "cred_issue_dt").alias("months_raw"),
-        months_on_book(snap, "cred_issue_dt", n_mobs).alias("mob"),
-        cap_delinquency("debt_ovr_days_cnt").alias("days"),
-        outstanding_balance("debt_due_rub_amt", "debt_ovr_rub_amt").alias("ost"),
-    )
-
-
 def transition_flows(spark: SparkSession, root: str) -> DataFrame:
     """Month-to-month transition flows over the default window."""
     return build_flows(spark, root)
@@ -191,16 +187,12 @@ def period_share(spark: SparkSession, root: str) -> DataFrame:
 
 def pool_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Pooled cells behind the original matrix, before shares."""
-    flows = build_flows(spark, root)
-    kept = mig.filter_product(mig.exclude_periods(mig.filter_delinquency(flows, END), START, END))
-    return mig.pool_transitions(kept)
+    return mig.pool_transitions(kept_flows(build_flows(spark, root)))
 
 
 def migration_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Original matrix for run 1, stored under its run id; returns the stored run."""
-    path = job_folder(spark, "matrix_store/migration_matrix")
-    store_matrix(spark, matrix(spark, root), path)
-    return _stored_run(spark, path, RUN_ID)
+    return store_matrix_run(spark, root, job_folder(spark, "matrix_store/migration_matrix"))
 
 
 def migration_matrix_by_segment(spark: SparkSession, root: str) -> DataFrame:

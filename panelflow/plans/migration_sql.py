@@ -201,3 +201,82 @@ REPLACE_RUN_SQL = (
     "SELECT * FROM (" + migration_matrix_sql("2022-01-01", "2024-12-31", 1) + ") r1 UNION ALL SELECT * FROM ("
     + migration_matrix_sql("2022-01-01", "2024-12-31", 2) + ") r2"
 )
+
+
+def _monthly(first: str, step: str, months: int) -> str:
+    """CTEs m0, m1 ...: the first state and each month's state from the one before."""
+    return ",\n".join([f"m0 AS MATERIALIZED ({first})", *(
+        f"m{k} AS MATERIALIZED ({step.replace('@before', f'm{k - 1}')})" for k in range(1, months + 1))])
+
+
+_SHARES = """,
+pooled AS (
+  SELECT sub_product_type_code AS segment, mob, rating_ttc_1, rating_ttc_2, sum(ost) AS ost
+  FROM (SELECT sub_product_type_code, mob, delinquency_days_2, rating_ttc_1, rating_ttc_2, sum(ost) AS ost
+        FROM kept GROUP BY ALL HAVING sum(ost) > 0) c
+  GROUP BY ALL
+),
+shares AS MATERIALIZED (
+  SELECT *, CAST(ost AS DOUBLE) / CAST(sum(ost) OVER (PARTITION BY segment, mob, rating_ttc_1) AS DOUBLE) AS share FROM pooled
+),
+"""
+
+FORECAST_PORTFOLIO_SQL = ("WITH " + _KEPT + _SHARES + _monthly(
+    """SELECT segment, mob, rating, CAST(sum(ost) AS DOUBLE) AS ost FROM panel
+  WHERE snapshot_dt = DATE '{end}' AND product_type_code = 'ПК' AND days < 93 GROUP BY ALL""",
+    """SELECT b.segment, b.mob, CASE WHEN s.share IS NULL THEN b.rating ELSE s.rating_ttc_2 END AS rating,
+         sum(b.ost * coalesce(s.share, 1)) AS ost
+  FROM (SELECT segment, least(mob + 1, {n_mobs}) AS mob, rating, ost FROM @before) b
+  LEFT JOIN shares s ON s.segment IS NOT DISTINCT FROM b.segment AND s.mob IS NOT DISTINCT FROM b.mob
+                    AND s.rating_ttc_1 IS NOT DISTINCT FROM b.rating
+  GROUP BY ALL""", 12) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT last_day(DATE '{{end}}' + INTERVAL {k} MONTH) AS month_end, segment, rating, sum(ost) AS ost FROM m{k} GROUP BY ALL HAVING sum(ost) <> 0"
+    for k in range(13))).format(**_DEFAULTS)
+
+DEFAULT_CURVES_SQL = ("WITH " + _PANEL + """,
+states AS (SELECT *, CASE WHEN days >= 93 THEN 26 ELSE rating END AS state FROM panel),
+pooled AS (
+  SELECT r1.segment, r1.state AS origin, r2.state AS destination, sum(r2.ost) AS ost
+  FROM states r1 JOIN states r2 ON r1.cred_sid = r2.cred_sid AND r2.snapshot_dt = last_day(r1.snapshot_dt + INTERVAL 1 DAY)
+  WHERE r1.product_type_code = 'ПК' AND r1.state IS DISTINCT FROM 26
+    AND r2.snapshot_dt BETWEEN DATE '{start}' AND DATE '{end}'
+    AND r2.snapshot_dt NOT IN (DATE '2021-12-31', DATE '2022-04-30')
+    AND NOT (r2.snapshot_dt BETWEEN DATE '2023-01-01' AND DATE '2023-01-09')
+  GROUP BY ALL HAVING sum(r2.ost) > 0
+),
+shares AS MATERIALIZED (
+  SELECT *, CAST(ost AS DOUBLE) / CAST(sum(ost) OVER (PARTITION BY segment, origin) AS DOUBLE) AS share FROM pooled
+),
+""" + _monthly(
+    "SELECT DISTINCT segment, origin AS first_state, origin AS state, CAST(1 AS DOUBLE) AS amount FROM shares",
+    """SELECT b.segment, b.first_state, CASE WHEN s.share IS NULL THEN b.state ELSE s.destination END AS state,
+         sum(b.amount * coalesce(s.share, 1)) AS amount
+  FROM @before b LEFT JOIN shares s ON s.segment IS NOT DISTINCT FROM b.segment AND s.origin IS NOT DISTINCT FROM b.state
+  GROUP BY ALL""", 36) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT segment, first_state, {k} AS months, coalesce(sum(amount) FILTER (state = 26), 0) AS default_share FROM m{k} GROUP BY ALL"
+    for k in range(1, 37))).format(**_DEFAULTS)
+
+BACKTEST_MIGRATION_MATRIX_SQL = (
+    "WITH matrix AS (" + migration_matrix_sql("2022-01-01", "2023-12-31", 2023) + "),\n"
+    + _FLOWS.format(start="2024-01-01", end="2024-12-31", n_mobs=12) + """,
+observed AS (SELECT * FROM flows WHERE product_oo = 'ПК' AND delinquency_days_2 < 93),
+origins AS (
+  SELECT dat2, sub_product_type_code, mob, delinquency_days_2, rating_ttc_1, sum(ost) AS total,
+         EXISTS (SELECT 1 FROM matrix m WHERE m.sub_product_type_code IS NOT DISTINCT FROM o.sub_product_type_code
+                 AND m.mob IS NOT DISTINCT FROM o.mob AND m.delinquency_days_2 = o.delinquency_days_2
+                 AND m.rating_ttc_1 IS NOT DISTINCT FROM o.rating_ttc_1) AS covered
+  FROM observed o GROUP BY ALL
+)
+SELECT dat2, sub_product_type_code, rating_ttc_2, sum(actual) AS actual_ost, sum(expected) AS expected_ost, sum(uncovered) AS uncovered_ost
+FROM (
+  SELECT o.dat2, o.sub_product_type_code, o.rating_ttc_2, CASE WHEN g.covered THEN o.ost ELSE 0 END AS actual,
+         0.0 AS expected, CASE WHEN g.covered THEN 0 ELSE o.ost END AS uncovered
+  FROM observed o JOIN origins g ON g.dat2 = o.dat2 AND g.sub_product_type_code IS NOT DISTINCT FROM o.sub_product_type_code
+   AND g.mob IS NOT DISTINCT FROM o.mob AND g.delinquency_days_2 = o.delinquency_days_2 AND g.rating_ttc_1 IS NOT DISTINCT FROM o.rating_ttc_1
+  UNION ALL
+  SELECT g.dat2, g.sub_product_type_code, m.rating_ttc_2, 0, m.part * CAST(g.total AS DOUBLE), 0
+  FROM origins g JOIN matrix m ON m.sub_product_type_code IS NOT DISTINCT FROM g.sub_product_type_code
+   AND m.mob IS NOT DISTINCT FROM g.mob AND m.delinquency_days_2 = g.delinquency_days_2 AND m.rating_ttc_1 IS NOT DISTINCT FROM g.rating_ttc_1
+) u
+GROUP BY ALL"""
+)

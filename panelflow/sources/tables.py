@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "risk_metrics": "cred_sid BIGINT, gregor_dt TIMESTAMP, cred_pd_ttc_ord INT, ctl_src_code STRING",
@@ -56,23 +57,22 @@ def table_path(root: str, name: str) -> str:
     return path if os.path.exists(path) or "://" in root else os.path.join(root, name)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root`` with its declared schema."""
+def read_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
+    """One raw table with its declared schema.
+
+    ``root`` is the folder that holds the tables.  None reads the catalog table or view called
+    ``name`` instead; a column that it lacks is an error.
+    """
+    if root is None:
+        table = spark.read.table(name)
+        declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else table.schema
+        return table.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
 
 
-def scan_table(spark: SparkSession, source: str | DataFrame, root: str | None = None) -> DataFrame:
-    """Resolve a source given as a DataFrame, a catalog table/view name or a table in ``root``."""
-    if isinstance(source, DataFrame):
-        return source
-    if root is not None:
-        return read_table(spark, root, source)
-    return spark.read.table(source)
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 

@@ -73,6 +73,15 @@ def test_wide_layout_round_trip(spark):
     assert back.exceptAll(levels).count() == 0 and levels.exceptAll(back).count() == 0
 
 
+def test_named_columns_round_trip(spark):
+    """Made-up series; the third is not asked for."""
+    rows = [("a", 0, 1.5), ("a", 1, None), ("b", 1, 2.0), ("c", 0, 9.0)]
+    columns = {"a": "first", "b": "other one"}
+    wide = bd.series_to_wide(spark.createDataFrame(rows, "id string, step int, level double"), ["step"], "id", "level", columns)
+    assert wide.columns == ["step", "first", "other one"] and sorted(map(tuple, wide.collect())) == [(0, 1.5, None), (1, None, 2.0)]
+    assert sorted(map(tuple, bd.series_to_long(wide, ["step"], "id", "level", columns).collect())) == [(0, "a", 1.5), (1, "b", 2.0)]
+
+
 def test_loss_curve_never_falls(spark):
     curve = [r["n_outside"] for r in jobs.band_loss_curve(spark, data_dir("sf0.01")).orderBy("a").collect()]
     assert len(curve) == 51 and all(a <= b for a, b in zip(curve, curve[1:]))
