@@ -113,13 +113,17 @@ def train(texts: DataFrame) -> list[np.ndarray]:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [(x["text"].encode("utf-8", "replace"), x["label"]) for batch in batches for x in batch.to_pylist()]
+        if not columns:
+            return
         own, labels = [x for x, _ in columns], np.array([y for _, y in columns], float)
         filters, layer = fit_filters(own, labels)
         last = [text_features(most @ layer[:-1] + layer[-1], chunks) for _, _, data, bounds in slices(pa.array(own, pa.binary()).cast(pa.string()), SLICE) for most, chunks in [chunk_maxima(filters, data, bounds)]]
         head = fit_last(np.concatenate([*last, np.zeros((0, 4))]), labels)
         yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.float64).ravel().tolist() for x in (filters, layer, head)])], ["weights"])
 
-    filters, layer, head = (np.array(r["weights"]) for r in texts.repartition(1).mapInArrow(learn, "weights array<double>").collect())
+    found = [np.array(r["weights"]) for r in texts.repartition(1).mapInArrow(learn, "weights array<double>").collect()]
+    # Without a labelled text all weights are zero and every score is a half.
+    filters, layer, head = found or (np.zeros(WIDTH * 256 * FILTERS), np.zeros(FILTERS + 1), np.zeros(4))
     return [filters.astype(np.float32).reshape(WIDTH, 256, FILTERS), layer.astype(np.float32), head]
 
 
@@ -129,7 +133,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     Learns from about ``TRAINING_TEXTS`` labelled documents, none of them held out.  Returns
     ``id_col``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).  Null
-    and empty texts get one fixed score; equal texts get equal scores.  Columns named in ``keep`` are
+    and empty texts get one fixed score, as do all where no labelled text can be learnt from; equal texts get equal scores.  Columns named in ``keep`` are
     passed through in a struct ``kept``, so that callers need no join to get back to their rows.
     """
     filters, layer, head = train(training_texts(docs, labels, label_col, TRAINING_TEXTS, id_col, text_col))

@@ -11,6 +11,7 @@ code's length and letter case.  Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,20 @@ KNOWN_PREFIX = r"^(?:AKIA|ASIA|AIza|ghp|gho|glpat|xox[abp]|sk|pk|rk|eyJ|SG|npm|h
 TELLING_WORDS = r"(?i)(?:pass(?:word|wd|phrase)?|token|secret|key|credential|auth|login|pin|account|iban|passport)\W{0,6}$"
 LABELERS = ("shape", "prefix", "context", "variety")
 ROUNDS = 12
+GATHERED = 64
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, though ``use`` names it in a loop or several times."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their starts and ends in code points, in order."""
+    """All matches of a pattern with their starts and ends in code points, in order.
+
+    A list is copied for each match added to it, so matches are gathered ``GATHERED`` at a time.
+    """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
 
@@ -46,8 +56,15 @@ def matches(text: Column, pattern: str) -> Column:
         end = (start + F.char_length(pair["match"])).alias("end")
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end, pair["match"].alias("match")))).alias("spans"))
 
+    def add_all(done: Column, some: Column) -> Column:
+        own = F.aggregate(some, F.struct(done["at"].alias("at"), empty["spans"].alias("spans")), add)
+        return once(own, lambda x: F.struct(x["at"].alias("at"), F.concat(done["lists"], F.array(x["spans"])).alias("lists")))
+
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(m.alias("match"), b.alias("before")))
-    return F.aggregate(pairs, empty, add, lambda done: done["spans"])
+    groups = once(pairs, lambda x: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(x) / GATHERED).cast("int")), lambda k: F.slice(x, k * GATHERED + 1, GATHERED)))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,match:string>>>").alias("lists"))
+    return F.aggregate(groups, none, add_all, lambda done: F.flatten(done["lists"]))
 
 
 def luhn(digits: Column) -> Column:

@@ -60,7 +60,7 @@ def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
 
     Each task writes one file of its range of ids below ``folder`` (by default a new one in the
     cluster's shared storage) under a name of its own, so a repeated task never touches another's
-    file; the index names the files that count.  Returns the stored index: ``id_col``, ``part``
+    file; the index names the files that count, as URIs if ``folder`` is one.  Returns the stored index: ``id_col``, ``part``
     (the file's place), ``file``, ``offset``, ``size``, ``width``, ``n_tokens`` and ``start``, the
     ids before the text.  Null and empty texts hold only the end id, null ids come first, and rows
     with equal ids follow each other in any order.
@@ -73,9 +73,9 @@ def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
         kind = np.dtype("<u2" if max(encoder.top_id, end_id) < 1 << 16 else "<u4")
         files, root = storage(folder)
         files.create_dir(root, recursive=True)
-        path = f"{root}/{task.partitionId():06d}-{task.taskAttemptId()}.records"
+        name = f"{task.partitionId():06d}-{task.taskAttemptId()}.records"
         offset = before = 0
-        with files.open_output_stream(path) as out:
+        with files.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
                 for first, last, data, bounds in slices(batch.column("text")):
                     ids, ends = encoder.encode(data, bounds)
@@ -86,7 +86,7 @@ def write_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
                     sizes, counts = np.fromiter(map(len, records), np.int64, len(records)), np.diff(ends)
                     n = len(records)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").slice(first, n), pa.array(np.full(n, task.partitionId(), np.int32)), pa.array([path] * n),
+                        [batch.column("id").slice(first, n), pa.array(np.full(n, task.partitionId(), np.int32)), pa.array([f"{folder}/{name}"] * n),
                          pa.array(offset + np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(np.full(n, kind.itemsize, np.int32)),
                          pa.array(counts), pa.array(before + np.cumsum(counts) - counts)],
                         ["id", *(x.split()[0] for x in INDEX.split(", "))])
@@ -119,8 +119,8 @@ def read_records(index: DataFrame, id_col: str = "doc_id", digests: bool = False
             counts, values = [], []
             for name, offset, size, width in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "size", "width"))):
                 if name != path:
-                    files, _ = storage(name)
-                    path, handle = name, files.open_input_file(name)
+                    files, place = storage(name)
+                    path, handle = name, files.open_input_file(place)
                 ids = np.frombuffer(unframe(handle.read_at(size, offset)), f"<u{width}")
                 counts.append(len(ids))
                 values.append(zlib.crc32(ids.astype("<u4").tobytes()) if digests else ids.astype(np.int64))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from panelflow.llm import byte_quality, chats, page_text, toxicity
 
 
@@ -60,6 +62,18 @@ def test_repeated_passages_decide_in_marked_pages_too(spark):
     assert [got[k] for k in range(5, 10)] == [own[1]] * 4 + [own[2]]
 
 
+@pytest.mark.parametrize("shard", [5, 256])
+def test_articles_lose_only_what_most_pages_have(spark, monkeypatch, shard):
+    """Made-up host of 40 pages: three articles share a sentence, most hold a notice, and a page stands there twice."""
+    monkeypatch.setattr(page_text, "SHARD_PAGES", shard)
+    shared, notice = "This sentence is quoted by three different pages of the host.", "Please support our library with a small gift this year."
+    own = [" ".join(f"w{k}x{i}" for i in range(20)) + "." for k in range(40)]
+    texts = [f"{own[k]} {shared}" if k < 3 else own[k] for k in range(40)]
+    rows = [(k, "http://a.example/", f"<article><p>{texts[k]}</p>{f'<p>{notice}</p>' if k % 10 else ''}</article>") for k in range(40)]
+    assert page_texts(spark, rows + rows[:1]) == dict(enumerate(texts))
+    assert page_texts(spark, []) == {}
+
+
 def test_names_count_whole_and_articles_are_reached():
     """Made-up pages whose containers have names that resemble menus and the like."""
     for around in ("div class='content has-sidebar'", "div id=page-with-menu", "div class=sidebar", "form", "div class=menu><div class=ad"):
