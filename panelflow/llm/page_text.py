@@ -2,18 +2,22 @@
 
 The words of a host's pages are laid end to end and their suffixes sorted, so passages that several
 pages share stand next to each other.  Passages found on enough distinct pages are the site's
-boilerplate and go, wherever they stand; runs that are a page's own stay.  Markup is evidence: menus,
-forms, adverts, comments and the like are never read.  In an article only whole repeated sentences go,
-and an article that other pages repeat nearly in full is a copy, not boilerplate, and stays.
+boilerplate and go; runs that are a page's own stay.  Markup is evidence: menus, forms, adverts,
+comments and the like are never read.  Articles quote each other, so in an article only whole sentences
+go that stand on most pages of the host, and an article that other pages repeat nearly in full is a
+copy, not boilerplate, and stays.
 
 Large hosts are dealt out in shards of a few hundred pages.  Each shard counts its own passages and the
 counts are added up over the host, so no task has to hold a whole host and its size changes no verdict.
+What stands on most pages of a host also stands on many of each shard, so of the articles' passages a
+shard reports only those.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +30,16 @@ from panelflow.sources.tables import bounded_broadcast
 SHARD_PAGES = 256
 # Passages of this many words (a power of 2) are boilerplate if they stand on this many pages of the host.
 PASSAGE_WORDS, LEAST_PAGES = 8, 3
+# In articles they are if they stand on this share of the host's pages.  A shard is a random part of them, so it
+# reports what stands on half that share of its own.
+SITE_SHARE = 0.5
+ARTICLE_PART = -1
 # An article with this share of its words in repeated passages is a copy of a text.
 COPIED_SHARE = 0.75
 # Bytes of a passage's hash that tell it from the others of its host and part.
 KEY_BYTES = 5
 KEY_BITS = np.uint64(8 * KEY_BYTES)
+COUNTED = pa.schema({"host": pa.string(), "part": pa.int32(), "shard": pa.int32(), "pages": pa.int32(), "keys": pa.binary(), "spread": pa.binary()})
 SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)\]]*\Z""")
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+(?:>|\Z)""", re.S)
@@ -123,15 +132,15 @@ def raw_end(page: str, name: str, at: int) -> int:
     return found.end() if found else len(page)
 
 
-def page_words(found: list[tuple[list[str], list[bool]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def page_words(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word of the pages' blocks, each block's bounds in them, and each page's."""
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for _, _, data, bounds in slices(pa.array([x for texts, _ in found for x in texts], pa.string())):
+    for _, _, data, bounds in slices(pa.array([x for texts in pages for x in texts], pa.string())):
         starts, ends, words = spans(EXACT_SPACED_WORDS[data] > 0, bounds)
         hashes.append(span_hashes(BYTE_CODES[data], starts, ends))
         counts.append(np.diff(words))
     blocks = np.append(0, np.cumsum(np.concatenate(counts)))
-    return np.concatenate(hashes), blocks, blocks[np.append(0, np.cumsum([len(texts) for texts, _ in found], dtype=np.int64))]
+    return np.concatenate(hashes), blocks, blocks[np.append(0, np.cumsum([len(texts) for texts in pages], dtype=np.int64))]
 
 
 def count_passages(words: np.ndarray, bounds: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,6 +181,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
+def chosen_blocks(table: pa.Table, article: bool) -> list[list[str]]:
+    """Each page's blocks inside or outside its articles."""
+    return [[x for x, main in zip(*page) if main == article] for page in zip(table["blocks"].to_pylist(), table["inside"].to_pylist())]
+
+
 def covered_words(words: np.ndarray, bounds: np.ndarray, n_parts: int, common: np.ndarray) -> np.ndarray:
     """Whether each word lies in a passage with one of the ``common`` names."""
     hashes, _, first = windows(words, bounds, PASSAGE_WORDS)
@@ -228,59 +242,74 @@ def extract_page_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     pages give an empty text.  Pages without a host in their address count as one host, and repeated
     rows give repeated results.
     """
-    source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                          F.coalesce(F.regexp_extract(url_col, "//([^/?#]+)", 1), F.lit("")).alias("host"))
+    source = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"),
+                          F.coalesce(F.regexp_extract(pages[url_col], "//([^/?#]+)", 1), F.lit("")).alias("host"))
+    kind = source.schema["id"].dataType.simpleString()
     large = source.groupBy("host").count().where(F.col("count") > SHARD_PAGES)
     shards = F.ceil(F.coalesce("count", F.lit(1)) / SHARD_PAGES).cast("int")
-    dealt = source.join(bounded_broadcast(large), "host", "left").withColumn("shards", shards).drop("count")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pages as text blocks, a few at a time."""
+        for batch in batches:
+            for first in range(0, batch.num_rows, SHARD_PAGES):
+                rows = batch.slice(first, SHARD_PAGES)
+                found = [page_blocks(x.as_py()) for x in rows["html"]]
+                blocks, inside = pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([x for _, x in found], pa.list_(pa.bool_()))
+                yield pa.RecordBatch.from_arrays([rows["id"], rows["url"], rows["host"], blocks, inside], ["id", "url", "host", "blocks", "inside"])
+
+    blocks = source.mapInArrow(read, f"id {kind}, url string, host string, blocks array<string>, inside array<boolean>")
+    dealt = blocks.join(bounded_broadcast(large), "host", "left").withColumn("shards", shards).drop("count")
     # Repeated rows of a page share a shard, where they count as one page.
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id", "url"), "shards").cast("int"))
-    kinds = {x.name: x.dataType.simpleString() for x in source.schema}
 
     def count(table: pa.Table) -> pa.Table:
-        """The shard's passages, dealt into as many parts as the host has shards."""
-        words, _, bounds = page_words([page_blocks(x.as_py()) for x in table["html"]])
+        """The shard's passages, dealt into as many parts as the host has shards, and those of its articles in a part of their own."""
         seen = {}
         pages = np.array([seen.setdefault(x, len(seen)) for x in zip(table["id"].to_pylist(), table["url"].to_pylist())], np.int64)
-        hashes, spread = count_passages(words, bounds, pages)
         host, shard, n_parts = (table[x][0].as_py() for x in ("host", "shard", "shards"))
-        if n_parts == 1:
-            hashes, spread = hashes[spread >= LEAST_PAGES], spread[spread >= LEAST_PAGES]
-        names = passage_names(hashes, n_parts)
-        order = np.argsort(names)
-        names, spread = names[order], np.minimum(spread[order], LEAST_PAGES).astype(np.uint8)
-        ends = np.searchsorted(names >> KEY_BITS, np.arange(n_parts + 1).astype(np.uint64))
-        full = np.flatnonzero(np.diff(ends)).tolist()
-        return pa.table({
-            "host": pa.array([host] * len(full), pa.string()), "part": pa.array(full, pa.int32()), "shard": pa.array([shard] * len(full), pa.int32()),
-            "keys": pa.array([packed(names[ends[k] : ends[k + 1]]) for k in full], pa.binary()),
-            "spread": pa.array([spread[ends[k] : ends[k + 1]].tobytes() for k in full], pa.binary())})
+        rows = []
+        for article in (False, True):
+            words, _, bounds = page_words(chosen_blocks(table, article))
+            hashes, spread = count_passages(words, bounds, pages)
+            least = max(LEAST_PAGES if n_parts == 1 else 1, len(seen) * SITE_SHARE / 2 if article else 0)
+            hashes, spread = hashes[spread >= least], spread[spread >= least]
+            names = passage_names(hashes, 1 if article else n_parts)
+            order = np.argsort(names)
+            names, spread = names[order], np.minimum(spread[order], 255).astype(np.uint8)
+            ends = np.searchsorted(names >> KEY_BITS, np.arange(n_parts + 1).astype(np.uint64))
+            # The articles' part always has a row, as it also tells how many pages the shard has.
+            for k in [0] if article else np.flatnonzero(np.diff(ends)).tolist():
+                a, b = ends[k], ends[k + 1]
+                rows.append((host, ARTICLE_PART if article else k, shard, len(seen), packed(names[a:b]), spread[a:b].tobytes()))
+        return pa.table([pa.array(x) for x in zip(*rows)], COUNTED.names).cast(COUNTED)
 
     def add_up(table: pa.Table) -> pa.Table:
         """For each shard, those of its passages that enough pages of the host share."""
         keys = [unpacked(x.as_py()) for x in table["keys"]]
         found, place = np.unique(np.concatenate(keys), return_inverse=True)
         spread = np.frombuffer(b"".join(table["spread"].to_pylist()), np.uint8)
-        common = found[np.bincount(place, spread) >= LEAST_PAGES]
+        share = SITE_SHARE * sum(table["pages"].to_pylist()) if table["part"][0].as_py() == ARTICLE_PART else 0
+        common = found[np.bincount(place, spread, len(found)) >= max(LEAST_PAGES, share)]
         own = [packed(x[np.isin(x, common)]) for x in keys]
         return table.select(["host", "part", "shard"]).append_column("keys", pa.array(own, pa.binary())).filter(pa.array([len(x) > 0 for x in own], pa.bool_()))
 
     def extract(table: pa.Table, common: pa.Table) -> pa.Table:
-        found = [page_blocks(x.as_py()) for x in table["html"]]
-        words, blocks, bounds = page_words(found)
-        names = [unpacked(keys.as_py()) | (np.uint64(part.as_py()) << KEY_BITS) for part, keys in zip(common["part"], common["keys"])]
-        n_parts = table["shards"][0].as_py() if len(table) else 1
-        covered = covered_words(words, bounds, n_parts, np.concatenate([np.zeros(0, np.uint64), *names]))
-        texts, repeated, at = [], [], 0
-        for own, inside in found:
-            marks = [covered[blocks[k] : blocks[k + 1]] for k in range(at, at + len(own))]
-            at += len(own)
-            repeated.append(int(sum(m.sum() for m in marks)))
-            texts.append(main_text(own, inside, marks))
+        n_parts, marks = table["shards"][0].as_py() if len(table) else 1, {}
+        for article in (False, True):
+            words, blocks, bounds = page_words(chosen_blocks(table, article))
+            names = [unpacked(keys.as_py()) | np.uint64(max(0, part.as_py())) << KEY_BITS
+                     for part, keys in zip(common["part"], common["keys"]) if (part.as_py() == ARTICLE_PART) == article]
+            covered = covered_words(words, bounds, 1 if article else n_parts, np.concatenate([np.zeros(0, np.uint64), *names]))
+            marks[article] = iter(np.split(covered, blocks[1:-1]))
+        texts, repeated = [], []
+        for own, inside in zip(table["blocks"].to_pylist(), table["inside"].to_pylist()):
+            page = [next(marks[article]) for article in inside]
+            repeated.append(int(sum(m.sum() for m in page)))
+            texts.append(main_text(own, inside, page))
         return pa.table([table["id"], table["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64()), pa.array(repeated, pa.int64())],
                         [id_col, url_col, "text", "n_chars", "n_repeated"])
 
-    counted = dealt.groupBy("host", "shard").applyInArrow(count, "host string, part int, shard int, keys binary, spread binary")
+    counted = dealt.groupBy("host", "shard").applyInArrow(count, "host string, part int, shard int, pages int, keys binary, spread binary")
     common = counted.groupBy("host", "part").applyInArrow(add_up, "host string, part int, shard int, keys binary")
     return dealt.groupBy("host", "shard").cogroup(common.groupBy("host", "shard")).applyInArrow(
-        extract, f"`{id_col}` {kinds['id']}, `{url_col}` string, text string, n_chars bigint, n_repeated bigint")
+        extract, f"`{id_col}` {kind}, `{url_col}` string, text string, n_chars bigint, n_repeated bigint")
