@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 
 from panelflow.llm.texts import BYTE_CODES, U, gather, slices, span_hashes
 
-CUT_BITS = 1
-ROLLING_BYTES = 4
-CACHE_PIECES = 1 << 20
+# A cut falls on one place in 2**CHUNK_BITS, so chunks hold some 250 bytes.  With WORD_BITS nearly every word is a
+# piece of its own, which suits slow tokenizers.
+CHUNK_BITS, WORD_BITS = 8, 1
+ROLLING_BYTES = 8
+CACHE_PIECES, CACHE_IDS = 1 << 20, 1 << 23
 WORDS_PER_CALL = 64
 PUNCTUATION = b"!\"#$%&'()*,.:;?"
 # What a byte can be: 1 no white space, 2 start of a character that may be white space, 4 space or
@@ -60,13 +62,17 @@ def token_borders(data: np.ndarray) -> np.ndarray:
     return border
 
 
-def chunk_pieces(data: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the pieces that are encoded as one, and each text's bounds in them."""
+def chunk_pieces(data: np.ndarray, codes: np.ndarray, bounds: np.ndarray, cut_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the pieces that are encoded as one, and each text's bounds in them.
+
+    These are the chunks without their ends, and the joins: what lies around a cut between the
+    nearest places on both sides at which the tokens of any encoding agree.
+    """
     border = token_borders(data)
     rolling = codes.copy()
     for k in range(1, ROLLING_BYTES):
         rolling[k:] += codes[:-k] << U(5 * k)
-    cuts = np.flatnonzero(((rolling * U(0x9E3779B97F4A7C15)) >> U(64 - CUT_BITS)) == 0)
+    cuts = np.flatnonzero(((rolling * U(0x9E3779B97F4A7C15)) >> U(64 - cut_bits)) == 0)
     places = np.flatnonzero(border)
     after = np.searchsorted(places, cuts, "left")
     around = np.concatenate([places[after[after < len(places)]], places[after[after > 0] - 1]])
@@ -81,8 +87,8 @@ def chunk_pieces(data: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> tup
 class SharedEncoder:
     """Encodes slices of texts; pieces seen before are looked up by their hash."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], top_id: int):
-        self.encode_pieces, self.top_id = encode_pieces, top_id
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], top_id: int, cut_bits: int):
+        self.encode_pieces, self.top_id, self.cut_bits = encode_pieces, top_id, cut_bits
         self.forget()
 
     def forget(self) -> None:
@@ -91,10 +97,10 @@ class SharedEncoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and each text's bounds in them."""
-        if len(self.seen) > CACHE_PIECES:
+        if len(self.seen) > CACHE_PIECES or len(self.ids) > CACHE_IDS:
             self.forget()
         codes = BYTE_CODES[data]
-        starts, text_bounds = chunk_pieces(data, codes, bounds)
+        starts, text_bounds = chunk_pieces(data, codes, bounds, self.cut_bits)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         hashes, first, piece = np.unique(span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
         known = np.fromiter((self.seen.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
@@ -149,7 +155,7 @@ def shared_encoder(path: str) -> SharedEncoder:
                 out[k], first = ids[first : closed[word - 1]], closed[word - 1]
         return out
 
-    return SharedEncoder(encode, len(ends) - 1)
+    return SharedEncoder(encode, len(ends) - 1, WORD_BITS)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -179,7 +185,7 @@ def byte_level_encoder(path: str) -> tuple[SharedEncoder, list[bytes]]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [plain.encode(x, allowed_special="all") if any(s in x for s in special) else plain.encode_ordinary(x) for x in texts]
 
-    return SharedEncoder(encode, len(tokens) - 1), tokens
+    return SharedEncoder(encode, len(tokens) - 1, CHUNK_BITS), tokens
 
 
 def laid_out(items: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
