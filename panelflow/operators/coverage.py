@@ -49,3 +49,19 @@ def missing_month_ends(snapshots: DataFrame, id_col: str = "cred_sid", ts_col: s
     return gaps.select(id_col, "prev_end", k.alias("k")).select(
         id_col, F.last_day(F.add_months(F.trunc("prev_end", "month"), F.col("k"))).alias("month_end")
     )
+
+
+def carry_coefficients(plan: DataFrame, results: DataFrame, keys: Sequence[str], month: str = "month_begin") -> DataFrame:
+    """Each planned key with the newest coefficient of its own month or, failing that, of the latest earlier one.
+
+    Within a month the newest calculation wins, then the largest id.  NULL keys match nothing.  Results are
+    reduced to one row per key and month first, so a popular key joins few rows.
+    """
+    usable = results.filter(F.col("coef").isNotNull() & ~F.isnan("coef"))
+    newest = usable.groupBy(*keys, month).agg(F.max_by(F.struct("coef", "calib_id"), F.struct("calc_ts", "calib_id")).alias("_own"))
+    newest = newest.select(*keys, F.struct(F.col(month).alias("source_month"), "_own.coef", "_own.calib_id").alias("_found"))
+    wanted = plan.select(month, *keys).distinct()
+    met = wanted.join(newest, list(keys), "left")
+    before = F.when(F.col("_found.source_month") <= F.col(month), F.col("_found"))
+    best = met.groupBy(month, *keys).agg(F.max(before).alias("_best"))
+    return best.select(month, *keys, "_best.coef", "_best.source_month", "_best.calib_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.dates import MICROS_PER_MINUTE
-from panelflow.operators.scoring import FEATURE_PARTS, feature_columns, linear_score
+from panelflow.operators.scoring import FEATURE_PARTS, feature_columns, linear_score, logistic
 
 # Half of this times the sum of squared weights is added to the mean log loss.
 PENALTY = 0.001
@@ -144,3 +144,22 @@ def count_alerts(scores: DataFrame, reports: DataFrame, thresholds: Sequence[flo
     return out.select("threshold", *[
         c if c == "mean_delay" else F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
         for c in ("n_incidents", "n_caught", "mean_delay", "n_alerts", "n_false")])
+
+
+def episodes(parts: DataFrame, cols: Sequence[str], intercept: float, least: float = 0.5, gap_minutes: int = 15) -> DataFrame:
+    """Runs of minutes that score ``least`` or more, each at most ``gap_minutes`` after the one before.
+
+    ``parts`` holds what each metric of ``cols`` adds to a minute's score.  Each run has its first and last
+    minute, their number, and the time, score and strongest metric of its peak (the earliest one).
+    """
+    total = sum((F.col(c) for c in cols), F.lit(0.0))
+    highest = F.greatest(*cols)
+    top = F.coalesce(*[F.when(F.col(c) == highest, F.lit(c)) for c in cols])
+    scored = parts.select("entity", "minute", total.alias("total"), top.alias("top"), logistic(total + F.lit(intercept)).alias("score"))
+    # Minutes are whole, so half a minute more lets the longest gap still join two alerts.
+    run = F.session_window("minute", f"{60 * gap_minutes + 30} seconds")
+    found = scored.filter(F.col("score") >= least).groupBy("entity", run).agg(
+        F.min("minute").alias("started_at"), F.max("minute").alias("ended_at"), F.count(F.lit(1)).alias("n_alerts"),
+        F.max_by(F.struct("minute", "score", "top"), F.struct("total", -F.unix_micros("minute"))).alias("peak"))
+    return found.select("entity", "started_at", "ended_at", "n_alerts", F.col("peak.minute").alias("peak_at"),
+                        F.col("peak.score").alias("peak_score"), F.col("peak.top").alias("top_metric"))

@@ -133,9 +133,22 @@ def latest_features(readings: DataFrame, keys: Sequence[str], ts: str, cols: Seq
 
 
 def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequence[float] = METRIC_CENTERS,
-                       scales: Sequence[float] = METRIC_SCALES, weights: Mapping[str, float] | None = None,
-                       lookback_minutes: int = LOOKBACK_MINUTES, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Score each ``(entity, minute)`` holding data as if the scorer ran at that minute.
+                       scales: Sequence[float] = METRIC_SCALES, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Incident score of each ``(entity, minute)`` holding data as if the scorer ran at that minute.
+
+    ``weights`` holds one weight per feature column and ``intercept``; by default the fixed ones.  Minutes
+    without a defined score give no row.
+    """
+    weights = model_weights(cols) if weights is None else weights
+    linear = sum((F.col(c) for c in cols), F.lit(weights.get("intercept", 0.0)))
+    parts = contributions_every_minute(minutes, cols, centers, scales, weights)
+    return parts.select("entity", "minute", logistic(linear).alias("score")).filter(F.col("score").isNotNull())
+
+
+def contributions_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequence[float] = METRIC_CENTERS,
+                               scales: Sequence[float] = METRIC_SCALES, weights: Mapping[str, float] | None = None,
+                               lookback_minutes: int = LOOKBACK_MINUTES, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """What each metric adds to the score of each ``(entity, minute)`` holding data, in columns named as the metrics.
 
     For minute ``m`` the scorer sees the data minutes in ``[m - lookback, m]``,
     grids them from the first of them, fills the holes and takes the value at
@@ -145,8 +158,7 @@ def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequenc
     window sum follows from running sums over the global filled grid plus the
     constant edges.  Each minute needs four equi-join lookups into that grid
     (slice start, first known after it, window start, the minute itself), so the
-    work is linear in the grid size.  Minutes without a defined score give no row.
-    ``weights`` holds one weight per feature column and ``intercept``; by default the fixed ones.
+    work is linear in the grid size.  A metric without a value so far adds NULL.
     """
     cols = list(cols)
     weights = model_weights(cols) if weights is None else weights
@@ -206,11 +218,6 @@ def score_every_minute(minutes: DataFrame, cols: Sequence[str], centers: Sequenc
         var = F.when(raw_var > F.lit(1e-12) * s2 / n, raw_var).otherwise(F.lit(0.0))
         parts = {c: Lc["z"], f"{c}_mean": s1 / n, f"{c}_std": F.sqrt(var)}
         term = sum((F.lit(weights[k]) * x for k, x in parts.items() if k in weights), F.lit(0.0))
-        terms.append(F.when(ok | F.lit(not parts.keys() & weights.keys()), term).alias(f"_term_{c}"))
+        terms.append(F.when(ok | F.lit(not parts.keys() & weights.keys()), term).alias(c))
     # One column per metric keeps each generated method small.
-    asks = materialize(asks.select("entity", "minute", *terms))
-    linear = F.lit(weights.get("intercept", 0.0))
-    for c in cols:
-        linear = linear + F.col(f"_term_{c}")
-    out = asks.select("entity", "minute", logistic(linear).alias("score"))
-    return out.filter(F.col("score").isNotNull())
+    return materialize(asks.select("entity", "minute", *terms))

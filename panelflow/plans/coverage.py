@@ -22,6 +22,13 @@ def coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     return cov.missing_combinations(plan, results, CALIB_KEYS)
 
 
+def complete_calibration(spark: SparkSession, root: str | None) -> DataFrame:
+    """A coefficient for every planned calibration key: its own newest one, or that of the latest earlier month."""
+    plan, results = read_table(spark, root, "day_type_plan"), read_table(spark, root, "calib_results")
+    found = cov.carry_coefficients(plan, results, CALIB_KEYS[1:])
+    return found.select(*CALIB_KEYS, "coef", "source_month", "calib_id")
+
+
 def calib_key_counts(spark: SparkSession, root: str) -> DataFrame:
     """Calibration result rows per observed key combination."""
     return cov.count_by_keys(read_table(spark, root, "calib_results"), CALIB_KEYS)
@@ -49,6 +56,17 @@ WHERE NOT EXISTS (
 )
 """
 
+COMPLETE_CALIBRATION_SQL = """
+WITH plan AS (SELECT DISTINCT * FROM day_type_plan)
+SELECT DISTINCT ON (p.month_begin, p.nm_day_type_day, p.sub_product_type_code, p.report_type_day)
+       p.month_begin, p.nm_day_type_day, p.sub_product_type_code, p.report_type_day, c.coef, c.month_begin AS source_month, c.calib_id
+FROM plan p
+LEFT JOIN calib_results c ON c.nm_day_type_day = p.nm_day_type_day AND c.sub_product_type_code = p.sub_product_type_code
+ AND c.report_type_day = p.report_type_day AND c.month_begin <= p.month_begin AND c.coef IS NOT NULL AND NOT isnan(c.coef)
+ORDER BY p.month_begin, p.nm_day_type_day, p.sub_product_type_code, p.report_type_day,
+         c.month_begin DESC NULLS LAST, c.calc_ts DESC, c.calib_id DESC
+"""
+
 CALIB_KEY_COUNTS_SQL = """
 SELECT month_begin, nm_day_type_day, sub_product_type_code, report_type_day, count(*) AS cnt
 FROM calib_results

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.operators import incidents as inc
-from panelflow.operators.scoring import feature_columns, score_every_minute, score_latest_window
+from panelflow.operators.scoring import INTERCEPT, contributions_every_minute, feature_columns, score_every_minute, score_latest_window
 from panelflow.operators.timeseries import nan_to_null
 from panelflow.plans.timeseries import METRICS, day_features, filled_minutes, minute_average_metrics, readings, stored_model
 from panelflow.session import job_folder, materialize
@@ -72,6 +72,11 @@ def compare_incident_models(spark: SparkSession, root: str, split: dt.datetime =
     return spark.createDataFrame(out, "model string, n_rows bigint, n_incident bigint, log_loss double, auc double")
 
 
+def incident_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Probable incidents of every service: start, end, peak and the metric behind the peak."""
+    return inc.episodes(contributions_every_minute(minute_average_metrics(spark, root), METRICS), METRICS, INTERCEPT)
+
+
 def backtest_incident_model(spark: SparkSession, root: str) -> DataFrame:
     """Incidents caught, delay and false alarms per alert threshold when the stored model scores every minute of history."""
     scores = materialize(score_every_minute(minute_average_metrics(spark, root), METRICS, *stored_model(spark, root)))

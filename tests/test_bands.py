@@ -31,6 +31,7 @@ def test_matches_reference_sql(spark, scale, name, sql):
 
 COVERAGE_CASES = [
     ("coverage_audit", cov_jobs.COVERAGE_AUDIT_SQL),
+    ("complete_calibration", cov_jobs.COMPLETE_CALIBRATION_SQL),
     ("calib_key_counts", cov_jobs.CALIB_KEY_COUNTS_SQL),
     ("snapshot_coverage_audit", cov_jobs.SNAPSHOT_COVERAGE_AUDIT_SQL),
     ("symbol_counts", cov_jobs.SYMBOL_COUNTS_SQL),

@@ -139,3 +139,25 @@ def test_jobs_agree_on_history(spark, tmp_path):
     assert scores and all(r["score"] is None or 0 <= r["score"] <= 1 for r in scores)
     refit, stored = sorted(jobs.compare_incident_models(spark, folder).collect())
     assert refit[:3] == ("refit", *stored[1:3]) and stored["log_loss"] > 0
+
+
+def test_episodes_cover_every_alert(spark):
+    folder = data_dir("sf0.01")
+    alerts = timeseries.backfill_incident_scores(spark, folder).where("score >= 0.5").orderBy("entity", "minute").collect()
+    want = []
+    for r in alerts:
+        if want and want[-1][0]["entity"] == r["entity"] and r["minute"] - want[-1][-1]["minute"] <= dt.timedelta(minutes=15):
+            want[-1].append(r)
+        else:
+            want.append([r])
+    got = jobs.incident_episodes(spark, folder).orderBy("entity", "started_at").collect()
+    assert [r[:4] for r in got] == [(x[0]["entity"], x[0]["minute"], x[-1]["minute"], len(x)) for x in want] and got
+    for r, x in zip(got, want):
+        assert r["peak_score"] == pytest.approx(max(a["score"] for a in x)) and r["top_metric"] in timeseries.METRICS
+
+
+def test_episodes_of_invented_minutes(spark):
+    """Alerts 15 minutes apart belong together, 16 apart do not; the earliest peak and the first metric win ties."""
+    rows = [("x", NOON + dt.timedelta(minutes=m), a, b) for m, a, b in [(0, 2.0, 2.0), (15, 3.0, 1.0), (20, -9.0, 0.0), (31, 1.0, 4.0), (33, None, 9.0)]]
+    got = inc.episodes(spark.createDataFrame(rows, "entity string, minute timestamp, a double, b double"), METRICS, -3.0).orderBy("started_at").collect()
+    assert [(r["n_alerts"], r["top_metric"], r["peak_at"] == r["started_at"]) for r in got] == [(2, "a", True), (1, "b", True)]
