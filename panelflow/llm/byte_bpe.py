@@ -25,7 +25,7 @@ from panelflow.llm.texts import BYTE_CODES, U, gather, slices, span_hashes
 # A cut falls on one place in 2**CHUNK_BITS, so chunks hold some 250 bytes.  With WORD_BITS nearly every word is a
 # piece of its own, which suits slow tokenizers.
 CHUNK_BITS, WORD_BITS = 8, 1
-ROLLING_BYTES = 8
+ROLLING_BYTES = 4
 CACHE_PIECES, CACHE_IDS = 1 << 20, 1 << 23
 WORDS_PER_CALL = 64
 PUNCTUATION = b"!\"#$%&'()*,.:;?"
