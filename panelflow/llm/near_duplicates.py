@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm.components import connected_components
@@ -30,7 +30,7 @@ SIMILARITY = 75
 BANDS, BAND_HASHES = 38, 5
 HASHES, BATCH = 192, 16
 MISS = 1e-4
-BLOCK = 256
+BLOCK, OUTSIDE_BLOCK = 256, 2048
 FACTORS = (mix(np.arange(1, HASHES + 1, dtype=U)) >> U(32)).astype(np.uint32) | np.uint32(1)
 SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=U)) >> U(32)).astype(np.uint32)
 
@@ -118,17 +118,28 @@ def compare_parts(placed: DataFrame, signatures: DataFrame) -> DataFrame:
     """Documents that share a band but no component yet, with the partners that are not ruled out.
 
     ``placed`` has ``id``, ``band``, the band's number ``k`` and ``component``.  In each band, members outside its largest
-    component (``main``) meet all others.  A crowded band is dealt out in blocks of ``BLOCK`` members;
-    the outsiders go to each block, where their signatures are compared without writing pairs down.
+    component (``main``) meet all others.  A crowded band is dealt out in blocks of about ``BLOCK`` members,
+    and its outsiders in blocks of about ``OUTSIDE_BLOCK``.  Each two blocks meet in a group of their own,
+    where signatures are compared without writing pairs down, so no group grows with the band.
     Per block, an outsider gives one row with its ``partners``, and each partner one row with none.
     A pair that shares several bands counts in the first of them only.
     """
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
-    split = placed.join(largest.where("parts > 1"), "band").withColumn("main", F.col("main.component")).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-    members = split.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("outside", F.lit(False))
-    outside = split.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("outside", F.lit(True))
-    columns = ["band", "block", "k", "outside", "id", "component", "main"]
+    blocks = largest.where("parts > 1").select(
+        "band", F.col("main.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+        F.ceil((F.col("n") - F.col("main.n")) / OUTSIDE_BLOCK).alias("outside_blocks"))
+    split = placed.join(blocks, "band")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), count)
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    members = split.withColumn("block", own("blocks")).withColumn("outside_block", each("outside_blocks")).withColumn("outside", F.lit(False))
+    outside = split.where("component <> main").withColumn("block", each("blocks")).withColumn("outside_block", own("outside_blocks")).withColumn("outside", F.lit(True))
+    columns = ["band", "block", "outside_block", "k", "outside", "id", "component", "main"]
     kind = placed.schema["id"].dataType.simpleString()
 
     def compare(table: pa.Table) -> pa.Table:
@@ -158,7 +169,7 @@ def compare_parts(placed: DataFrame, signatures: DataFrame) -> DataFrame:
         return pa.table([table["main"].take(own), names.take(own), partners], ["main", "id", "partners"])
 
     dealt = members.select(columns).unionAll(outside.select(columns)).join(signatures, "id")
-    return dealt.groupBy("band", "block").applyInArrow(compare, f"main {kind}, id {kind}, partners array<{kind}>")
+    return dealt.groupBy("band", "block", "outside_block").applyInArrow(compare, f"main {kind}, id {kind}, partners array<{kind}>")
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
