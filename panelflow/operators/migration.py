@@ -125,6 +125,41 @@ def join_application(loans: DataFrame, app_segments: DataFrame) -> DataFrame:
     return loans.join(apps, on="appl_num", how="inner")
 
 
+def join_stages(scoped: DataFrame, detail: DataFrame, app_segments: DataFrame) -> DataFrame:
+    """Rows, loans and balance left after each join of the loan panel, one row per ``stage``.
+
+    Each side is counted per join key first, so the joins carry counts instead of row pairs and every
+    table is read once.  ``scoped`` rows have no balance; neither has a stage without rows.
+    """
+    per_app = app_segments.groupBy(F.col("app_id").cast("string").alias("appl_num")).agg(
+        F.count(F.lit(1)).alias("with_application"), F.count("sub_product_type_code").alias("with_segment"))
+    day = ["cred_sid", "snapshot_dt"]
+    balances = detail.select(
+        "cred_sid", utc_date("gregor_dt").alias("snapshot_dt"), "appl_num",
+        outstanding_balance("debt_due_rub_amt", "debt_ovr_rub_amt").alias("ost"),
+    ).groupBy(*day, "appl_num").agg(F.count(F.lit(1)).alias("n"), F.sum("ost").cast("decimal(38,2)").alias("ost"))
+    balances = balances.join(per_app, "appl_num", "left").withColumn("with_detail", F.lit(1).cast("long"))
+    joined = ["with_detail", "with_application", "with_segment"]
+    balances = balances.groupBy(*day).agg(
+        *[F.sum(F.col("n") * F.col(s)).alias(s) for s in joined],
+        *[F.sum(F.col("ost") * F.col(s)).cast("decimal(38,2)").alias(f"{s}_ost") for s in joined])
+    loans = scoped.groupBy(*day).agg(F.count(F.lit(1)).alias("scoped")).join(balances, day, "left").groupBy("cred_sid").agg(
+        F.sum("scoped").alias("scoped"), *[F.sum(F.col("scoped") * F.col(s)).alias(s) for s in joined],
+        *[F.sum(F.col("scoped") * F.col(f"{s}_ost")).cast("decimal(38,2)").alias(f"{s}_ost") for s in joined])
+    stages = F.array(*[
+        F.struct(F.lit(s).alias("stage"), F.coalesce(s, F.lit(0)).alias("n_rows"),
+                 (F.col(f"{s}_ost") if s in joined else F.lit(None).cast("decimal(38,2)")).alias("ost"))
+        for s in ("scoped", *joined)])
+    # An added empty loan keeps all four stages when no row is left.
+    rows = loans.select("cred_sid", F.inline(stages)).unionByName(
+        scoped.sparkSession.range(1).select(F.lit(None).alias("cred_sid"), F.inline(F.array(*[
+            F.struct(F.lit(s).alias("stage"), F.lit(0).cast("long").alias("n_rows"), F.lit(None).cast("decimal(38,2)").alias("ost"))
+            for s in ("scoped", *joined)]))))
+    return rows.groupBy("stage").agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.when(F.col("n_rows") > 0, F.col("cred_sid"))).alias("loans"),
+        F.sum(F.when(F.col("n_rows") > 0, F.col("ost"))).cast("decimal(38,2)").alias("ost"))
+
+
 def panel_rows(risk, detail, apps, product_map, support_map, start, end,
                n_mobs: int, source_code: str = MAIN_SOURCE) -> DataFrame:
     """Joined snapshot rows before aggregation, with months on book, capped days and balance."""

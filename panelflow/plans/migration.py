@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.functions.dates import outstanding_balance, register_functions, utc_date
+from panelflow.functions.dates import register_functions, utc_date
 from panelflow.operators import migration as mig
 from panelflow.session import ensure_utc, job_folder, materialize
 from panelflow.sources.runs import read_runs, replace_runs
@@ -118,24 +118,8 @@ def loan_panel_quality(spark: SparkSession, root: str) -> DataFrame:
     """Rows, loans and balance kept by each join stage of the loan panel."""
     t = load_loan_tables(spark, root)
     scoped = mig.filter_snapshots(t["risk_metrics"], START, END)
-    with_detail = mig.join_snapshot_detail(scoped, mig.within_dates(t["cred_detail"], START, END)).withColumn(
-        "ost", outstanding_balance("debt_due_rub_amt", "debt_ovr_rub_amt")
-    )
     apps = mig.lookup_sub_product(t["applications"], t["product_map"], t["support_map"])
-    with_app = mig.join_application(with_detail, apps)
-
-    def stage(df: DataFrame, name: str, with_ost: bool = True) -> DataFrame:
-        ost = F.sum("ost").cast("decimal(38,2)") if with_ost else F.lit(None).cast("decimal(38,2)")
-        return df.agg(
-            F.count(F.lit(1)).alias("n_rows"), F.countDistinct("cred_sid").alias("loans"), ost.alias("ost")
-        ).select(F.lit(name).alias("stage"), "n_rows", "loans", "ost")
-
-    return (
-        stage(scoped, "scoped", with_ost=False)
-        .unionByName(stage(with_detail, "with_detail"))
-        .unionByName(stage(with_app, "with_application"))
-        .unionByName(stage(with_app.filter(F.col("segment").isNotNull()), "with_segment"))
-    )
+    return mig.join_stages(scoped, mig.within_dates(t["cred_detail"], START, END), apps)
 
 
 def application_segments(spark: SparkSession, root: str) -> DataFrame:
