@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.dates import MICROS_PER_MINUTE
-from panelflow.operators.timeseries import carry_known, interpolate_linear, minute_grid, running_sums
-from panelflow.session import materialize
+from panelflow.operators.timeseries import interpolate_linear, mean_and_deviation
 
 # Fixed scaler of the four service metrics (cpu_load, latency_ms, error_rate,
 # queue_depth): centres and scales.
@@ -36,6 +37,9 @@ INTERCEPT = -3.0
 LOOKBACK_MINUTES = 24 * 60 + 15
 WINDOW_MINUTES = 24 * 60
 
+# Minutes of a service's history that are scored together.
+PIECE_MINUTES = 4 * 24 * 60
+
 
 def apply_scaler(df: DataFrame, cols: Sequence[str], centers: Sequence[float], scales: Sequence[float]) -> DataFrame:
     """``(x - center) / scale`` for each column; NULL stays NULL."""
@@ -152,72 +156,52 @@ def contributions_every_minute(minutes: DataFrame, cols: Sequence[str], centers:
 
     For minute ``m`` the scorer sees the data minutes in ``[m - lookback, m]``,
     grids them from the first of them, fills the holes and takes the value at
-    ``m`` with the mean and deviation over the last ``window`` grid minutes.  The
-    as-of fill equals the entity's global linear fill between the first and the
-    last known value inside that slice, and is constant outside them, so every
-    window sum follows from running sums over the global filled grid plus the
-    constant edges.  Each minute needs four equi-join lookups into that grid
-    (slice start, first known after it, window start, the minute itself), so the
-    work is linear in the grid size.  A metric without a value so far adds NULL.
+    ``m`` with the mean and deviation over the last ``window`` grid minutes.
+    So each piece of a service's history needs only its own minutes and those of
+    one lookback before it, and pieces are scored in parallel.  Inside a piece
+    the as-of fill equals one linear fill between the first and the last known
+    value of the slice and is constant outside them, so every window sum
+    follows from running sums.  A metric without a value so far adds NULL.
     """
     cols = list(cols)
     weights = model_weights(cols) if weights is None else weights
-    bounds = minutes.groupBy("entity").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    grid = minute_grid(bounds, ["entity"], "lo", "hi")
-    data = minutes.select("entity", "minute", *cols, F.lit(True).alias("_data"))
-    dense = grid.join(data, on=["entity", "minute"], how="left")
-    chunk = F.floor(F.col("idx") / 1440)
-    raw = dense.withColumns({f"_raw_{c}": F.col(c) for c in cols})
-    filled = interpolate_linear(raw, ["entity"], "idx", cols, chunk=chunk, position=F.col("idx"))
-    scaled = apply_scaler(filled, cols, centers, scales)
-    sums = {}
-    for c in cols:
-        sums[f"p1_{c}"] = F.col(c)
-        sums[f"p2_{c}"] = F.col(c) * F.col(c)
-    g = running_sums(scaled, ["entity"], "idx", sums, chunk)
-    known = {"nd": F.when(F.col("_data"), F.col("idx"))}
-    for c in cols:
-        known[f"k_{c}"] = F.when(
-            F.col(f"_raw_{c}").isNotNull(),
-            F.struct(F.col("idx").alias("pos"), F.col(c).alias("z"), F.col(f"p1_{c}").alias("p1"),
-                     F.col(f"p2_{c}").alias("p2")),
-        )
-    g = carry_known(g, ["entity"], "idx", chunk, known)
-    g = materialize(g.select("entity", "idx", "minute", "_data", "nd_after",
-                             *[f"k_{c}_before" for c in cols], *[f"k_{c}_after" for c in cols],
-                             *[f"p1_{c}" for c in cols], *[f"p2_{c}" for c in cols]))
-    asks = g.filter(F.col("_data")).select(
-        "entity", F.col("idx").alias("m"), "minute", *[F.col(f"k_{c}_before").alias(f"L_{c}") for c in cols]
-    ).withColumn("_s", F.greatest(F.col("m") - lookback_minutes, F.lit(0)))
-    start = g.select("entity", F.col("idx").alias("_s"), F.col("nd_after").alias("t0"))
-    asks = asks.join(start, ["entity", "_s"], "inner").withColumn("K", F.col("m") - F.col("t0")).filter(F.col("K") >= 1)
-    asks = asks.withColumn("w", F.greatest(F.col("t0"), F.col("m") - (window_minutes - 1)))
-    first = g.select("entity", F.col("idx").alias("t0"), *[F.col(f"k_{c}_after").alias(f"F_{c}") for c in cols])
-    asks = asks.join(first, ["entity", "t0"], "inner").withColumn("_wm1", F.col("w") - 1)
-    edge = g.select("entity", F.col("idx").alias("_wm1"),
-                    *[F.col(f"p1_{c}").alias(f"W1_{c}") for c in cols], *[F.col(f"p2_{c}").alias(f"W2_{c}") for c in cols])
-    asks = asks.join(edge, ["entity", "_wm1"], "left")
-    n = (F.col("m") - F.col("w") + 1).cast("double")
-    terms = []
-    for c in cols:
-        Fc, Lc = F.col(f"F_{c}"), F.col(f"L_{c}")
-        ok = Fc.isNotNull() & Lc.isNotNull() & (Fc["pos"] <= F.col("m")) & (Lc["pos"] >= F.col("t0"))
-        w = F.col("w")
-        w1 = F.coalesce(F.col(f"W1_{c}"), F.lit(0.0))
-        w2 = F.coalesce(F.col(f"W2_{c}"), F.lit(0.0))
-        before1 = F.when(Fc["pos"] >= w, Fc["p1"] - Fc["z"]).otherwise(w1)
-        before2 = F.when(Fc["pos"] >= w, Fc["p2"] - Fc["z"] * Fc["z"]).otherwise(w2)
-        a = F.greatest(w, Fc["pos"])
-        mid1 = F.when(Lc["pos"] >= a, Lc["p1"] - before1).otherwise(F.lit(0.0))
-        mid2 = F.when(Lc["pos"] >= a, Lc["p2"] - before2).otherwise(F.lit(0.0))
-        lead = F.greatest(Fc["pos"] - w, F.lit(0)).cast("double")
-        trail = (F.col("m") - F.greatest(Lc["pos"], w - 1)).cast("double")
-        s1 = lead * Fc["z"] + mid1 + trail * Lc["z"]
-        s2 = lead * Fc["z"] * Fc["z"] + mid2 + trail * Lc["z"] * Lc["z"]
-        raw_var = (s2 - s1 * s1 / n) / (n - 1)
-        var = F.when(raw_var > F.lit(1e-12) * s2 / n, raw_var).otherwise(F.lit(0.0))
-        parts = {c: Lc["z"], f"{c}_mean": s1 / n, f"{c}_std": F.sqrt(var)}
-        term = sum((F.lit(weights[k]) * x for k, x in parts.items() if k in weights), F.lit(0.0))
-        terms.append(F.when(ok | F.lit(not parts.keys() & weights.keys()), term).alias(c))
-    # One column per metric keeps each generated method small.
-    return materialize(asks.select("entity", "minute", *terms))
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("at")
+        at = rows["at"].to_numpy() - rows["at"].min()
+        first = at[np.searchsorted(at, at - lookback_minutes)]
+        asked = (rows["at"] // PIECE_MINUTES == rows["_piece"]).to_numpy() & (at > first)
+        m, first = at[asked], first[asked]
+        start = np.maximum(first, m - (window_minutes - 1))
+        out = rows.loc[asked, ["entity", "at"]]
+        for c, center, scale in zip(cols, centers, scales):
+            used = {part: weights[c + part] for part in FEATURE_PARTS if c + part in weights}
+            values = (rows[c].to_numpy(dtype=float) - center) / scale
+            known = ~np.isnan(values)
+            if not used or not known.any():
+                out[c] = np.nan if used else 0.0
+                continue
+            middle = values[known].mean()
+            places, y = at[known], values[known] - middle
+            filled = np.interp(np.arange(at[-1] + 1), places, y)
+            oldest = np.minimum(np.searchsorted(places, first), len(places) - 1)
+            newest = np.maximum(np.searchsorted(places, m, side="right") - 1, 0)
+            defined = (places[oldest] <= m) & (places[newest] >= first)
+            lead = np.maximum(places[oldest] - start, 0)
+            trail = m - np.maximum(places[newest], start - 1)
+            low, high = np.maximum(start, places[oldest]), places[newest] + 1
+            sums = []
+            for power in (1, 2):
+                total = np.r_[0.0, np.cumsum(filled**power)]
+                between = np.where(high > low, total[high] - total[low], 0.0)
+                sums.append(lead * y[oldest] ** power + between + trail * y[newest] ** power)
+            mean, deviation = mean_and_deviation(m - start + 1, *sums, middle)
+            found = dict(zip(FEATURE_PARTS, (y[newest] + middle, mean, deviation)))
+            out[c] = np.where(defined, sum(weight * found[part] for part, weight in used.items()), np.nan)
+        return out
+
+    at = F.floor(F.unix_micros("minute") / MICROS_PER_MINUTE).cast("long")
+    piece = F.explode(F.sequence(F.floor(F.col("at") / PIECE_MINUTES), F.floor((F.col("at") + lookback_minutes) / PIECE_MINUTES)))
+    rows = minutes.select("entity", at.alias("at"), *cols).withColumn("_piece", piece)
+    parts = rows.groupBy("entity", "_piece").applyInPandas(score, "entity string, at long, " + ", ".join(f"`{c}` double" for c in cols))
+    return parts.select("entity", F.timestamp_micros(F.col("at") * MICROS_PER_MINUTE).alias("minute"), *cols)

@@ -12,17 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.dates import MICROS_PER_MINUTE
-from panelflow.session import materialize
 
 METRICS = ["cpu_load", "latency_ms", "error_rate", "queue_depth"]
 
 # Grid minutes per chunk when a series is processed piecewise.
 GRID_CHUNK = 1440
 
+# Rows that a task sorts or averages at a time.
+ROWS_PER_TASK = 250_000
+
 
 def nan_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace NaN by NULL so averages and comparisons treat it as missing."""
@@ -35,15 +39,16 @@ def minute_of(ts) -> Column:
 
 
 def minute_averages(readings: DataFrame, keys: Sequence[str] = ("entity",), ts: str = "timestamp",
-                    cols: Sequence[str] = METRICS) -> DataFrame:
+                    cols: Sequence[str] = METRICS, n_rows: int = 0) -> DataFrame:
     """Mean of each metric per key and whole minute, over distinct readings, with the reading count.
 
     Exact repeated rows count once and NaN counts as missing.  The rows are
     shuffled once, on key and minute: the de-duplication and the average then run
-    in the same stage, and a hot key is spread over its minutes.
+    in the same stage, and a hot key is spread over its minutes.  ``n_rows``, the
+    number of readings where it is known, sets the number of tasks.
     """
     keys = list(keys)
-    rows = readings.withColumn("minute", minute_of(ts)).repartition(*keys, "minute").distinct()
+    rows = spread_rows(readings.withColumn("minute", minute_of(ts)), [*keys, "minute"], n_rows).distinct()
     rows = nan_to_null(rows, cols)
     return rows.groupBy(*keys, "minute").agg(
         *[F.avg(c).alias(c) for c in cols], F.count(F.lit(1)).alias("n_readings")
@@ -62,6 +67,18 @@ def trailing_slice(df: DataFrame, keys: Sequence[str], ts: str, lookback: str =
     return out.filter(F.col(ts) >= F.col("_newest") - F.expr(f"INTERVAL {lookback}")).drop("_newest")
 
 
+def spread_rows(df: DataFrame, by: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Rows dealt by the columns ``by`` over as many tasks as keep each at about ``ROWS_PER_TASK``.
+
+    So what a task sorts does not grow with the table.  Without ``n_rows`` the rows are counted.
+    """
+    spark = df.sparkSession
+    n = -(-(df.count() if n_rows is None else n_rows) // ROWS_PER_TASK)
+    if n <= spark.sparkContext.defaultParallelism:
+        return df.repartition(*by)
+    return df.repartition(max(n, int(spark.conf.get("spark.sql.shuffle.partitions"))), *by)
+
+
 def _known(v: str, pos: str) -> Column:
     return F.when(F.col(v).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(v).alias("v")))
 
@@ -74,13 +91,15 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order: str, cols: Seq
     without it rows are numbered 0, 1, 2 ... by ``order`` within each series.
     ``chunk`` cuts each series into ordered pieces (it must not decrease along
     ``order``); each piece is filled in parallel and a per-piece summary supplies
-    row offsets and the nearest known values on either side.  Without ``chunk``
-    every series is one piece.  Known values are kept unchanged.
+    row offsets and the nearest known values on either side.  The rows are counted
+    first, so ``df`` should then be stored.  Without ``chunk`` every series is one piece.  Known values are kept unchanged.
     """
     keys = list(keys)
     cols = list(cols)
     base = df.withColumn("_chunk", chunk if chunk is not None else F.lit(0))
     part = [*keys, "_chunk"]
+    if chunk is not None:
+        base = spread_rows(base, part)
     w_up = Window.partitionBy(*part).orderBy(F.col(order).asc())
     if position is None:
         base = base.withColumn("_lpos", (F.row_number().over(w_up) - 1).cast("long"))
@@ -117,12 +136,12 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order: str, cols: Seq
     out = base.join(summary, on=part, how="inner").withColumn("_pos", F.col("_lpos") + F.col("_offset"))
     run_up = w_up.rowsBetween(Window.unboundedPreceding, 0)
     run_down = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # One window for each direction, so rows are sorted twice however many columns there are.
+    out = out.withColumns({f"_prev_{c}": F.last(_known(c, "_pos"), ignorenulls=True).over(run_up) for c in cols})
+    out = out.withColumns({f"_next_{c}": F.last(_known(c, "_pos"), ignorenulls=True).over(run_down) for c in cols})
     fills = {}
     for c in cols:
-        prev = F.coalesce(F.last(_known(c, "_pos"), ignorenulls=True).over(run_up), F.col(f"_cprev_{c}"))
-        nxt = F.coalesce(F.last(_known(c, "_pos"), ignorenulls=True).over(run_down), F.col(f"_cnext_{c}"))
-        out = out.withColumn(f"_prev_{c}", prev).withColumn(f"_next_{c}", nxt)
-        p, n = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
+        p, n = F.coalesce(f"_prev_{c}", f"_cprev_{c}"), F.coalesce(f"_next_{c}", f"_cnext_{c}")
         slope = (n["v"] - p["v"]) * (F.col("_pos") - p["p"]) / (n["p"] - p["p"])
         fills[c] = (
             F.when(F.col(c).isNotNull(), F.col(c))
@@ -167,103 +186,43 @@ def rolling_features(grid: DataFrame, keys: Sequence[str], idx: str, cols: Seque
     column is followed by its ``_mean`` and ``_std``.
 
     Sliding frames cost rows times width, so this uses sums instead.  Steps are
-    cut into chunks of ``width``; the frame of step ``t`` is the running sum of
-    its own chunk up to ``t`` plus the tail of the previous chunk, which is that
-    chunk's total less its running sum at ``t - width`` (an equi-join on the
-    shifted index).  Sums therefore never cover more than two chunks.  Values are
-    centred on their series mean first, and variances below the rounding floor
-    of the sums are taken as zero.
+    cut into chunks of ``width``, and each chunk is worked out from its own rows
+    and those of the chunk before, as differences of running sums over the two.
+    Values are centred on the mean of these rows first, and variances below the
+    rounding floor of the sums are taken as zero.
     """
     keys = list(keys)
     cols = list(cols)
-    means = grid.groupBy(*keys).agg(*[F.avg(c).alias(f"_c_{c}") for c in cols])
-    g = grid.join(means, on=keys, how="inner")
-    parts = {}
-    for c in cols:
-        y = F.col(c) - F.col(f"_c_{c}")
-        parts[f"_s1_{c}"] = F.coalesce(y, F.lit(0.0))
-        parts[f"_s2_{c}"] = F.coalesce(y * y, F.lit(0.0))
-        parts[f"_n_{c}"] = F.when(F.col(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-    g = g.withColumns(parts).withColumn("_chunk", F.floor(F.col(idx) / width).cast("long"))
-    sums = list(parts)
-    part = [*keys, "_chunk"]
-    local = Window.partitionBy(*part).orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
-    g = materialize(g.withColumns({f"_L{k}": F.sum(k).over(local) for k in sums}))
-    totals = g.groupBy(*part).agg(*[F.sum(k).alias(f"_T{k}") for k in sums]).withColumn(
-        "_chunk", F.col("_chunk") + 1
-    )
-    base_cols = [*keys, idx, "_chunk", *cols, *[f"_c_{c}" for c in cols]]
-    cur = g.select(*base_cols, *[f"_L{k}" for k in sums])
-    shifted = g.select(*keys, (F.col(idx) + width).alias(idx), *[F.col(f"_L{k}").alias(f"_P{k}") for k in sums])
-    joined = cur.join(shifted, on=[*keys, idx], how="left").join(totals, on=part, how="left")
 
-    def window_sum(k: str) -> Column:
-        tail = F.coalesce(F.col(f"_T{k}"), F.lit(0)) - F.coalesce(F.col(f"_P{k}"), F.lit(0))
-        return F.col(f"_L{k}") + tail
-
-    feats = []
-    for c in cols:
-        s1, s2 = window_sum(f"_s1_{c}"), window_sum(f"_s2_{c}")
-        n = window_sum(f"_n_{c}").cast("double")
-        mean = F.when(n > 0, s1 / n + F.col(f"_c_{c}"))
-        raw = (s2 - s1 * s1 / n) / (n - 1)
-        var = F.when(n > 1, F.when(raw > F.lit(1e-12) * s2 / n, raw).otherwise(F.lit(0.0)))
-        feats += [mean.alias(f"{c}_mean"), F.sqrt(var).alias(f"{c}_std")]
-    ordered = []
-    for c in cols:
-        ordered += [c, f"{c}_mean", f"{c}_std"]
-    return joined.select(*keys, idx, *cols, *feats).select(*keys, idx, *ordered)
-
-
-def carry_known(df: DataFrame, keys: Sequence[str], order: str, chunk: Column, values: dict) -> DataFrame:
-    """For every row, the last value at or before it and the first value at or after it.
-
-    ``values`` maps an output prefix to a column that is NULL where nothing is
-    known; the result gets ``<prefix>_before`` and ``<prefix>_after``.  Each
-    series is cut into ordered chunks: the carry runs inside chunks in parallel
-    and a per-chunk summary supplies the values from earlier and later chunks.
+    def roll(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(idx)
+        steps = rows[idx].to_numpy()
+        first = np.searchsorted(steps, steps - width, side="right")
+        own = steps // width == rows["_chunk"].iloc[0]
+        out = rows.loc[own, [*keys, idx]]
+        for c in cols:
+            values = rows[c].to_numpy(dtype=float)
+            known = ~np.isnan(values)
+            center = values[known].mean() if known.any() else 0.0
+            y = np.where(known, values - center, 0.0)
+            n, s1, s2 = (np.diff(np.r_[0, np.cumsum(v)][np.stack([first, np.arange(len(steps)) + 1])], axis=0)[0] for v in (known, y, y * y))
+            out[c], out[f"{c}_mean"], out[f"{c}_std"] = (v[own] for v in (values, *mean_and_deviation(n, s1, s2, center)))
+        return out
+
+    numbers = ", ".join(f"`{c + part}` double" for c in cols for part in ("", "_mean", "_std"))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in grid.select(*keys, idx).schema)
+    chunk = F.floor(F.col(idx) / width).cast("long")
+    rows = spread_rows(grid.select(*keys, idx, *cols, F.explode(F.array(chunk, chunk + 1)).alias("_chunk")), [*keys, "_chunk"])
+    return rows.groupBy(*keys, "_chunk").applyInPandas(roll, f"{kinds}, {numbers}")
+
+
+def mean_and_deviation(n: np.ndarray, s1: np.ndarray, s2: np.ndarray, center: float) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample deviation of ``n`` values from the sums of their distances to ``center`` and of the squares; NaN where undefined.
+
+    Variances below the rounding floor of the sums are taken as zero.
     """
-    keys = list(keys)
-    base = df.withColumn("_chunk", chunk).withColumns({f"_k_{p}": c for p, c in values.items()})
-    part = [*keys, "_chunk"]
-    summary = base.groupBy(*part).agg(
-        *[F.max_by(F.col(f"_k_{p}"), F.when(F.col(f"_k_{p}").isNotNull(), F.col(order))).alias(f"_sl_{p}")
-          for p in values],
-        *[F.min_by(F.col(f"_k_{p}"), F.when(F.col(f"_k_{p}").isNotNull(), F.col(order))).alias(f"_sf_{p}")
-          for p in values],
-    )
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *part,
-        *[F.last(f"_sl_{p}", ignorenulls=True).over(before).alias(f"_cb_{p}") for p in values],
-        *[F.last(f"_sf_{p}", ignorenulls=True).over(after).alias(f"_ca_{p}") for p in values],
-    )
-    out = base.join(summary, on=part, how="inner")
-    up = Window.partitionBy(*part).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    out = out.withColumns({
-        **{f"{p}_before": F.coalesce(F.last(f"_k_{p}", ignorenulls=True).over(up), F.col(f"_cb_{p}")) for p in values},
-        **{f"{p}_after": F.coalesce(F.last(f"_k_{p}", ignorenulls=True).over(down), F.col(f"_ca_{p}")) for p in values},
-    })
-    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*helper)
-
-
-def running_sums(df: DataFrame, keys: Sequence[str], order: str, cols: dict, chunk: Column) -> DataFrame:
-    """Running sums along ``order`` per series for each ``name -> column`` in ``cols`` (NULL counts 0).
-
-    Sums are built inside ordered chunks in parallel and shifted by the totals
-    of all earlier chunks of the series.
-    """
-    keys = list(keys)
-    base = df.withColumn("_chunk", chunk).withColumns({f"_v_{n}": F.coalesce(c, F.lit(0.0)) for n, c in cols.items()})
-    part = [*keys, "_chunk"]
-    local = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    base = base.withColumns({f"_l_{n}": F.sum(f"_v_{n}").over(local) for n in cols})
-    totals = base.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in cols])
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0.0)).alias(f"_o_{n}") for n in cols])
-    out = base.join(offsets, on=part, how="inner").withColumns({n: F.col(f"_l_{n}") + F.col(f"_o_{n}") for n in cols})
-    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*helper)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean = np.where(n > 0, s1 / n + center, np.nan)
+        variance = (s2 - s1 * s1 / n) / (n - 1)
+        variance = np.where(variance > 1e-12 * s2 / n, variance, 0.0)
+        return mean, np.where(n > 1, np.sqrt(variance), np.nan)

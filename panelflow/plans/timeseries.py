@@ -34,7 +34,8 @@ def metric_series_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_average_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each metric per service and whole minute, with the reading count."""
-    return ts.minute_averages(readings(spark, root), KEYS, "timestamp", METRICS)
+    rows = readings(spark, root)
+    return ts.minute_averages(rows, KEYS, "timestamp", METRICS, rows.count())
 
 
 def trailing_day_slice(spark: SparkSession, root: str) -> DataFrame:
@@ -81,11 +82,12 @@ def fill_metric_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def day_features(filled: DataFrame) -> DataFrame:
     """Each metric with its one-day rolling mean and deviation, on every filled minute but a service's first."""
-    feats = ts.rolling_features(filled.select("entity", "idx", *METRICS), KEYS, "idx", METRICS, sc.WINDOW_MINUTES)
-    starts = filled.filter(F.col("idx") == 0).select("entity", F.unix_micros("minute").alias("_lo"))
-    out = feats.filter(F.col("idx") > 0).join(starts, on="entity", how="inner")
-    minute = F.timestamp_micros(F.col("_lo") + F.col("idx") * MICROS_PER_MINUTE)
-    return out.select("entity", minute.alias("minute"), *sc.feature_columns(METRICS))
+    # The time of a service's step 0 is the same on all its rows, so it serves as a second key.
+    start = F.unix_micros("minute") - F.col("idx") * MICROS_PER_MINUTE
+    rows = filled.select("entity", start.alias("_start"), "idx", *METRICS)
+    feats = ts.rolling_features(rows, ["entity", "_start"], "idx", METRICS, sc.WINDOW_MINUTES).filter(F.col("idx") > 0)
+    minute = F.timestamp_micros(F.col("_start") + F.col("idx") * MICROS_PER_MINUTE)
+    return feats.select("entity", minute.alias("minute"), *sc.feature_columns(METRICS))
 
 
 def rolling_day_features(spark: SparkSession, root: str) -> DataFrame:
