@@ -73,3 +73,25 @@ def test_fixture_series(spark):
     assert [r["v_mean"] for r in feats] == [1.0, 2.0, 3.0]
     assert feats[0]["v_std"] is None
     assert abs(feats[1]["v_std"] - 1.414214) < 1e-6 and abs(feats[2]["v_std"] - 2.0) < 1e-12
+
+
+def test_tasks_grow_with_the_rows_not_the_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(ts, "ROWS_PER_TASK", 50)
+    rows = spark.range(1000).select(F.lit("s").alias("k"), F.col("id").alias("i"), F.when(F.col("id") % 3 > 0, F.col("id").cast("double")).alias("v"))
+    assert ts.spread_rows(rows, ["i"]).rdd.getNumPartitions() == 20
+    filled = ts.interpolate_linear(rows, ["k"], "i", ["v"], chunk=F.floor(F.col("i") / 10), position=F.col("i"))
+    assert filled.filter("i BETWEEN 1 AND 998 AND abs(v - i) < 1e-9").count() == 998
+
+
+def test_rolling_features_equal_pandas_over_gaps_and_chunks(spark):
+    """Steps with holes in a series of several chunks, some values missing."""
+    rng = np.random.default_rng(4)
+    steps = np.flatnonzero(rng.random(90) < 0.8)
+    values = np.where(rng.random(len(steps)) < 0.3, np.nan, rng.normal(size=len(steps)) + 50)
+    rows = [("a", int(i), None if np.isnan(v) else float(v)) for i, v in zip(steps, values)]
+    got = ts.rolling_features(spark.createDataFrame(rows, "k string, i long, v double"), ["k"], "i", ["v"], 12).toPandas().sort_values("i")
+    frames = [values[(steps > i - 12) & (steps <= i)] for i in steps]
+    frames = [pd.Series(f).dropna() for f in frames]
+    assert got["i"].tolist() == steps.tolist()
+    assert np.allclose(got["v_mean"].astype(float), [f.mean() for f in frames], equal_nan=True)
+    assert np.allclose(got["v_std"].astype(float), [f.std() for f in frames], equal_nan=True)
