@@ -159,7 +159,8 @@ def minute_grid(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
 
     Emits ``idx`` (minutes since ``lo``) and ``minute``.  Long spans are exploded
     a day at a time: day blocks are spread over tasks first, then each block is
-    expanded into its minutes.
+    expanded into its minutes.  The blocks are counted first, as their own size
+    says nothing of the rows that they become.
     """
     keys = list(keys)
     lo_us = F.unix_micros(F.col(lo))
@@ -168,7 +169,8 @@ def minute_grid(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str) -> Dat
     blocks = spans.select(
         *keys, "_lo", "_n",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_n") / GRID_CHUNK).cast("long"))).alias("_b"),
-    ).repartition(*keys, "_b")
+    )
+    blocks = blocks.repartition(max(1, -(-blocks.count() * GRID_CHUNK // ROWS_PER_TASK)), *keys, "_b")
     first = F.col("_b") * GRID_CHUNK
     last = F.least(F.col("_n"), first + GRID_CHUNK - 1)
     steps = blocks.select(*keys, "_lo", F.explode(F.sequence(first, last)).alias("idx"))

@@ -68,8 +68,10 @@ def filled_minutes(minutes: DataFrame) -> DataFrame:
     """
     minutes = materialize(minutes.select("entity", "minute", *METRICS))
     bounds = minutes.groupBy("entity").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    grid = ts.minute_grid(bounds, KEYS, "lo", "hi")
-    dense = materialize(grid.join(minutes, on=["entity", "minute"], how="left"))
+    n_rows = bounds.agg(F.sum((F.unix_micros("hi") - F.unix_micros("lo")) / MICROS_PER_MINUTE + 1)).first()[0]
+    grid, known = (ts.spread_rows(df, ["entity", "minute"], int(n_rows or 0))
+                   for df in (ts.minute_grid(bounds, KEYS, "lo", "hi"), minutes))
+    dense = materialize(grid.join(known, on=["entity", "minute"], how="left"))
     chunk = F.floor(F.col("idx") / ts.GRID_CHUNK)
     return ts.interpolate_linear(dense, KEYS, "idx", METRICS, chunk=chunk, position=F.col("idx"))
 

@@ -95,3 +95,12 @@ def test_rolling_features_equal_pandas_over_gaps_and_chunks(spark):
     assert got["i"].tolist() == steps.tolist()
     assert np.allclose(got["v_mean"].astype(float), [f.mean() for f in frames], equal_nan=True)
     assert np.allclose(got["v_std"].astype(float), [f.std() for f in frames], equal_nan=True)
+
+
+def test_grid_tasks_grow_with_the_minutes(spark, monkeypatch):
+    monkeypatch.setattr(ts, "ROWS_PER_TASK", ts.GRID_CHUNK)
+    start = dt.datetime(2026, 2, 1)
+    bounds = spark.createDataFrame([("s", start, start + dt.timedelta(days=20))], "k string, lo timestamp, hi timestamp")
+    grid = ts.minute_grid(bounds, ["k"], "lo", "hi")
+    assert grid.rdd.getNumPartitions() == 21
+    assert grid.count() == 20 * 1440 + 1
