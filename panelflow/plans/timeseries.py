@@ -54,7 +54,9 @@ def scale_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def interpolate_readings(spark: SparkSession, root: str) -> DataFrame:
     """Metric holes in each service's raw reading sequence filled by position."""
-    rows = ts.nan_to_null(readings(spark, root), METRICS)
+    rows = ts.nan_to_null(readings(spark, root), METRICS).select("entity", "timestamp", *METRICS)
+    # Few readings share a time, so averaging before the shuffle would only fill memory.
+    rows = ts.spread_rows(rows, ["entity", "timestamp"])
     per_time = materialize(rows.groupBy("entity", "timestamp").agg(*[F.avg(c).alias(c) for c in METRICS]))
     hour = F.floor(F.unix_micros("timestamp") / READING_CHUNK_MICROS)
     return ts.interpolate_linear(per_time, KEYS, "timestamp", METRICS, chunk=hour)

@@ -104,3 +104,16 @@ def test_grid_tasks_grow_with_the_minutes(spark, monkeypatch):
     grid = ts.minute_grid(bounds, ["k"], "lo", "hi")
     assert grid.rdd.getNumPartitions() == 21
     assert grid.count() == 20 * 1440 + 1
+
+
+def test_readings_are_averaged_in_tasks_that_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr(ts, "ROWS_PER_TASK", 10)
+    start = dt.datetime(2026, 2, 1)
+    rows = [("s", start + dt.timedelta(seconds=i // 2), float(i), None, 1.0, 2.0) for i in range(1000)]
+    made = spark.createDataFrame(rows, "entity string, timestamp timestamp, " + ", ".join(f"{c} double" for c in ts.METRICS))
+    tasks = []
+    monkeypatch.setattr(jobs, "readings", lambda *_: made)
+    monkeypatch.setattr(jobs, "materialize", lambda df: tasks.append(df.rdd.getNumPartitions()) or df)
+    found = jobs.interpolate_readings(spark, "").agg(F.count("*"), F.sum("cpu_load"), F.count("latency_ms")).first()
+    assert tasks == [100]
+    assert tuple(found) == (500, 249750.0, 0)
