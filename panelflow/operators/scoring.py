@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.dates import MICROS_PER_MINUTE
@@ -110,18 +110,23 @@ def latest_features(readings: DataFrame, keys: Sequence[str], ts: str, cols: Seq
         F.unix_micros(F.col(ts)) >= F.unix_micros(F.col("_T")) - F.lit(lookback_minutes * MICROS_PER_MINUTE)
     )
     sliced = recent.groupBy(*keys, ts, "_T").agg(*[F.avg(c).alias(c) for c in cols])
-    bounds = sliced.groupBy(*keys).agg(F.min(ts).alias("_t0"), F.first("_T").alias("_T"))
-    bounds = bounds.withColumn(
-        "_K", F.floor((F.unix_micros("_T") - F.unix_micros("_t0")) / MICROS_PER_MINUTE).cast("long")
+    # From here on every step works on whole series, so their rows are dealt out only once.
+    series = Window.partitionBy(*keys)
+    sliced = sliced.withColumn("_t0", F.min(ts).over(series))
+
+    def since(c: str) -> Column:
+        return F.unix_micros(c) - F.unix_micros("_t0")
+
+    on_grid = sliced.filter(since(ts) % MICROS_PER_MINUTE == 0).select(
+        *keys, "_t0", F.floor(since("_T") / MICROS_PER_MINUTE).cast("long").alias("_K"),
+        (since(ts) / MICROS_PER_MINUTE).cast("long").alias("_at"), *cols
     ).filter(F.col("_K") >= 1)
-    offset = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_t0"))
-    on_grid = sliced.join(bounds.select(*keys, "_t0"), on=keys, how="inner").filter(
-        offset % MICROS_PER_MINUTE == 0
-    ).select(*keys, (offset / MICROS_PER_MINUTE).cast("long").alias("_idx"), *cols)
-    grid = bounds.select(*keys, "_t0", "_K", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_K"))).alias("_idx"))
-    filled = interpolate_linear(
-        grid.join(on_grid, on=[*keys, "_idx"], how="left"), keys, "_idx", cols, position=F.col("_idx")
-    )
+    # Each reading's step is followed by the empty ones up to the next reading.
+    following = F.lead("_at").over(series.orderBy("_at"))
+    on_grid = on_grid.withColumn("_until", F.coalesce(following - 1, F.col("_K")))
+    grid = on_grid.select("*", F.explode(F.sequence("_at", "_until")).alias("_idx"))
+    grid = grid.withColumns({c: F.when(F.col("_idx") == F.col("_at"), F.col(c)) for c in cols})
+    filled = interpolate_linear(grid, keys, "_idx", cols, position=F.col("_idx"))
     scaled = apply_scaler(filled, cols, centers, scales)
     last = scaled.filter(F.col("_idx") > F.col("_K") - window_minutes)
     aggs = []

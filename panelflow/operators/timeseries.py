@@ -83,29 +83,12 @@ def _known(v: str, pos: str) -> Column:
     return F.when(F.col(v).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(v).alias("v")))
 
 
-def interpolate_linear(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
-                       chunk: Column | None = None, position: Column | None = None) -> DataFrame:
-    """Fill NULLs linearly by position; edges take the nearest known value; all-NULL stays NULL.
+def _with_neighbours(base: DataFrame, keys: Sequence[str], cols: Sequence[str], numbered: bool) -> DataFrame:
+    """Rows with their position in the whole series and the nearest known values in the pieces before and after theirs.
 
-    ``position`` gives each row's position (for a regular grid, its step index);
-    without it rows are numbered 0, 1, 2 ... by ``order`` within each series.
-    ``chunk`` cuts each series into ordered pieces (it must not decrease along
-    ``order``); each piece is filled in parallel and a per-piece summary supplies
-    row offsets and the nearest known values on either side.  The rows are counted
-    first, so ``df`` should then be stored.  Without ``chunk`` every series is one piece.  Known values are kept unchanged.
+    ``numbered``: positions count from 0 in every piece, so each piece is moved up by the rows before it.
     """
-    keys = list(keys)
-    cols = list(cols)
-    base = df.withColumn("_chunk", chunk if chunk is not None else F.lit(0))
     part = [*keys, "_chunk"]
-    if chunk is not None:
-        base = spread_rows(base, part)
-    w_up = Window.partitionBy(*part).orderBy(F.col(order).asc())
-    if position is None:
-        base = base.withColumn("_lpos", (F.row_number().over(w_up) - 1).cast("long"))
-    else:
-        base = base.withColumn("_lpos", position.cast("long"))
-
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in cols:
         aggs.append(F.max(_known(c, "_lpos")).alias(f"_last_{c}"))
@@ -114,7 +97,7 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order: str, cols: Seq
     w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
     before = w_chunks.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    if position is None:
+    if numbered:
         summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
     else:
         summary = summary.withColumn("_offset", F.lit(0).cast("long"))
@@ -132,8 +115,36 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order: str, cols: Seq
             F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_cnext_{c}"),
         ]
     summary = summary.select(*part, "_offset", *carried)
+    return base.join(summary, on=part, how="inner").withColumn("_pos", F.col("_lpos") + F.col("_offset"))
 
-    out = base.join(summary, on=part, how="inner").withColumn("_pos", F.col("_lpos") + F.col("_offset"))
+
+def interpolate_linear(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
+                       chunk: Column | None = None, position: Column | None = None) -> DataFrame:
+    """Fill NULLs linearly by position; edges take the nearest known value; all-NULL stays NULL.
+
+    ``position`` gives each row's position (for a regular grid, its step index);
+    without it rows are numbered 0, 1, 2 ... by ``order`` within each series.
+    ``chunk`` cuts each series into ordered pieces (it must not decrease along
+    ``order``); each piece is filled in parallel and a per-piece summary supplies
+    row offsets and the nearest known values on either side.  The rows are counted
+    first, so ``df`` should then be stored.  Without ``chunk`` every series is one piece.  Known values are kept unchanged.
+    """
+    keys = list(keys)
+    cols = list(cols)
+    base, part = df, keys
+    if chunk is not None:
+        part = [*keys, "_chunk"]
+        base = spread_rows(df.withColumn("_chunk", chunk), part)
+    w_up = Window.partitionBy(*part).orderBy(F.col(order).asc())
+    if position is None:
+        base = base.withColumn("_lpos", (F.row_number().over(w_up) - 1).cast("long"))
+    else:
+        base = base.withColumn("_lpos", position.cast("long"))
+    if chunk is not None:
+        out = _with_neighbours(base, keys, cols, numbered=position is None)
+    else:
+        none = F.lit(None)
+        out = base.withColumns({"_pos": F.col("_lpos"), **{f"_c{side}_{c}": none for c in cols for side in ("prev", "next")}})
     run_up = w_up.rowsBetween(Window.unboundedPreceding, 0)
     run_down = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     # One window for each direction, so rows are sorted twice however many columns there are.

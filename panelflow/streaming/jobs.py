@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.operators import scoring as sc
 from panelflow.operators.timeseries import METRICS, minute_averages, minute_of
+from panelflow.session import materialize
 from panelflow.sources import payloads as pl
 
 READING_COLUMNS = ["entity", "timestamp", "ingested_at", "source_host", *METRICS]
@@ -146,14 +147,14 @@ def start_incident_scores(readings: DataFrame, table: str, checkpoint: str, avai
         touched = minutes.groupBy("entity").agg(F.max("minute").alias("newest"))
         # A replayed batch must not see what it wrote before.
         earlier = read_log(spark, table, "scores").filter(F.col("batch_id") < batch_id).select("entity", "newest")
-        touched = earlier.join(touched, "entity", "left_semi").unionByName(touched).groupBy("entity").agg(F.max("newest").alias("newest")).persist()
+        touched = earlier.join(touched, "entity", "left_semi").unionByName(touched).groupBy("entity").agg(F.max("newest").alias("newest"))
+        touched = materialize(touched)
         first = F.to_date(F.col("newest") - F.expr(f"INTERVAL {sc.LOOKBACK_MINUTES} MINUTES"))
         days = [r[0] for r in touched.select(F.explode(F.sequence(first, F.to_date("newest")))).distinct().collect()]
         log = read_log(spark, table, "minutes").filter(F.col("day").isin(days)).join(touched, "entity", "left_semi")
         series = newest_rows(log, ["entity", "minute"]).select("entity", F.col("minute").alias("timestamp"), *METRICS)
         scored = sc.score_latest_window(series, ["entity"], "timestamp", METRICS)
         write_batch(touched.join(scored, "entity", "left").select("entity", "newest", "ts", "score"), os.path.join(table, "scores"), batch_id)
-        touched.unpersist()
         batch.unpersist()
 
     return _start(readings, store, checkpoint, available_now)

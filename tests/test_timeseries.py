@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelflow.operators import scoring as sc
 from panelflow.operators import timeseries as ts
 from panelflow.plans import timeseries as jobs
 from panelflow.plans import timeseries_sql as ref
@@ -117,3 +118,14 @@ def test_readings_are_averaged_in_tasks_that_grow_with_them(spark, monkeypatch):
     found = jobs.interpolate_readings(spark, "").agg(F.count("*"), F.sum("cpu_load"), F.count("latency_ms")).first()
     assert tasks == [100]
     assert tuple(found) == (500, 249750.0, 0)
+
+
+def test_last_window_deals_out_whole_series_once(spark):
+    """Made-up readings with holes, one off the minute grid: their fill is exact and takes few shuffles."""
+    start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [("a", start + dt.timedelta(seconds=s), v) for s, v in ((0, 1.0), (60, None), (90, 50.0), (180, 4.0), (330, None))]
+    df = spark.createDataFrame(rows, "e string, t timestamp, v double")
+    found = sc.latest_features(df, ["e"], "t", ["v"], [0.0], [1.0])
+    row = found.first()
+    assert (row["v"], row["v_mean"], row["ts"].minute) == (4.0, 3.0, 5)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 1
