@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.operators import scoring as sc
-from panelflow.operators.timeseries import METRICS, minute_averages, minute_of
+from panelflow.operators.timeseries import METRICS, minute_averages, minute_of, spread_rows
 from panelflow.session import materialize
 from panelflow.sources import payloads as pl
 
@@ -64,10 +64,13 @@ def read_log(spark: SparkSession, table: str, name: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMAS[name])
 
 
-def newest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Newest version of each key over all batches of a log."""
+def newest_rows(log: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Newest version of each key over all batches of a log.
+
+    Each task sorts its rows, so ``n_rows``, at least the log's size, sets their number; without it the log is counted.
+    """
     others = [c for c in log.columns if c not in (*keys, "day", "batch_id")]
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row")).select(*keys, "_row.*")
+    return spread_rows(log, keys, n_rows).groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row")).select(*keys, "_row.*")
 
 
 def all_rows(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
@@ -84,9 +87,11 @@ def roll_up(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     write_days(batch.select(*READING_COLUMNS), os.path.join(table, "readings"), batch_id, "timestamp")
     touched = batch.select("entity", minute_of("timestamp").alias("minute")).distinct()
     days = [r[0] for r in touched.select(F.to_date("minute")).distinct().collect()]
-    log = read_log(spark, table, "readings").filter(F.col("day").isin(days)).withColumn("minute", minute_of("timestamp"))
+    log = read_log(spark, table, "readings").filter(F.col("day").isin(days))
+    n_rows = log.count()
+    log, touched = (spread_rows(df, ["entity", "minute"], n_rows) for df in (log.withColumn("minute", minute_of("timestamp")), touched))
     seen = log.join(touched, ["entity", "minute"], "left_semi").select(*READING_COLUMNS)
-    write_days(minute_averages(seen).select(*MINUTE_COLUMNS), os.path.join(table, "minutes"), batch_id, "minute")
+    write_days(minute_averages(seen, n_rows=n_rows).select(*MINUTE_COLUMNS), os.path.join(table, "minutes"), batch_id, "minute")
     return read_log(spark, table, "minutes").filter(F.col("day").isin(days) & (F.col("batch_id") == batch_id))
 
 
@@ -151,8 +156,8 @@ def start_incident_scores(readings: DataFrame, table: str, checkpoint: str, avai
         touched = materialize(touched)
         first = F.to_date(F.col("newest") - F.expr(f"INTERVAL {sc.LOOKBACK_MINUTES} MINUTES"))
         days = [r[0] for r in touched.select(F.explode(F.sequence(first, F.to_date("newest")))).distinct().collect()]
-        log = read_log(spark, table, "minutes").filter(F.col("day").isin(days)).join(touched, "entity", "left_semi")
-        series = newest_rows(log, ["entity", "minute"]).select("entity", F.col("minute").alias("timestamp"), *METRICS)
+        log = read_log(spark, table, "minutes").filter(F.col("day").isin(days))
+        series = newest_rows(log.join(touched, "entity", "left_semi"), ["entity", "minute"], log.count()).select("entity", F.col("minute").alias("timestamp"), *METRICS)
         scored = sc.score_latest_window(series, ["entity"], "timestamp", METRICS)
         write_batch(touched.join(scored, "entity", "left").select("entity", "newest", "ts", "score"), os.path.join(table, "scores"), batch_id)
         batch.unpersist()
